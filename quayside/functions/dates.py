@@ -30,7 +30,7 @@ def us_day_path(c) -> Column:
     """``5/13/2020`` or ``05/13/2020`` becomes ``2020/05/13``; anything else gives null."""
     c = _col(c)
     ok = c.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    d = F.try_to_date(c, F.lit("M/d/yyyy"))
+    d = F.try_to_date(c, "M/d/yyyy")
     return F.when(ok, F.date_format(d, "yyyy/MM/dd"))
 
 
