@@ -40,7 +40,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 
 
 def commit_catalog(feed: DataFrame, file_col: str = "source_file",
-                   arrived_col: str = "file_arrived_at") -> DataFrame:
+                   arrived_col: str = "file_arrived_at", first_number: int = 1) -> DataFrame:
     """Number the landed files 1, 2, ... in order of arrival, then name.
 
     One row per file: ``commit_number``, ``arrived_at``, ``timestamp`` (the batch's ingest
@@ -51,7 +51,7 @@ def commit_catalog(feed: DataFrame, file_col: str = "source_file",
     files = feed.groupBy(file_col).agg(F.min(arrived_col).alias("arrived_at"))
     order = Window.orderBy("arrived_at", file_col)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = files.withColumn("commit_number", F.row_number().over(order).cast("int"))
+    numbered = files.withColumn("commit_number", (F.row_number().over(order) + first_number - 1).cast("int"))
     slack = F.unix_seconds(F.col("arrived_at")) - F.col("commit_number")
     numbered = numbered.withColumn("timestamp", (F.max(slack).over(running) + F.col("commit_number")).cast("bigint"))
     commit_time = F.concat(utc_format(F.timestamp_seconds("timestamp"), "yyyyMMddHHmmss"),

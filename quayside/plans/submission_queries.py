@@ -148,7 +148,7 @@ def file_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overnight_tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every overnight row tokenized, as stored for its raw batch."""
     lake = build_overnight(spark, tables_dir)
-    staged = spark.read.parquet(lake.tokenized).filter(F.col("feed") == S.OVERNIGHT)
+    staged = S.read_staged(spark, lake, S.OVERNIGHT)
     return staged.select("submission_id", "submission_status", "submitted_on", "organization", "year_built",
                          "building_value", "claim_amount", "masked_zip_4_chars", "masked_zip_2_chars",
                          "zip_token", "source_file")
@@ -371,7 +371,7 @@ def raw_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     the rows read back per feed and file."""
     lake = Lake(new_lake(spark))
     S.ingest_overnight(spark, overnight_feed(spark, tables_dir), lake, write_raw=False)
-    staged_o = spark.read.parquet(lake.tokenized).filter(F.col("feed") == S.OVERNIGHT)
+    staged_o = S.read_staged(spark, lake, S.OVERNIGHT)
     path_o = f"{lake.root}/raw_by_file/{S.OVERNIGHT}"
     write_csv(staged_o.select(*RAW_OVERNIGHT_NAMES, "source_file"), path_o, folder_col="source_file",
               mode="overwrite", single_file=True)

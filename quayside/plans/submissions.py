@@ -42,18 +42,22 @@ def stage_batches(spark: SparkSession, rows: DataFrame, lake: Lake, feed: str,
     batches = rows.select("batch_id").distinct()
     fresh = rows
     if staged_all is not None:
-        done = staged_all.filter(F.col("feed") == feed).select("batch_id").distinct()
+        done = staged_all.filter(F.col("feed") == feed).select("batch_id").distinct()  # partition values only
         fresh = join_small(rows, done, "batch_id", "left_anti")
     tokenized = add_zip_columns(fresh, token=token).withColumn("feed", F.lit(feed))
     (tokenized.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "batch_id").parquet(lake.tokenized))
-    staged = spark.read.parquet(lake.tokenized).filter(F.col("feed") == feed)
-    staged = join_small(staged, batches, "batch_id", "left_semi")
+    staged = join_small(read_staged(spark, lake, feed), batches, "batch_id", "left_semi")
     (token_pairs(staged).repartition("batch_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("feed", "batch_id").parquet(lake.token_map))
     return staged
 
 
+def read_staged(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
+    """The stored tokenized batches of one feed (each feed keeps its own columns)."""
+    return spark.read.option("basePath", lake.tokenized).parquet(f"{lake.tokenized}/feed={feed}")
+
+
 def read_token_map(spark: SparkSession, lake: Lake) -> DataFrame:
     """The token map, read only from the restricted root."""
     return spark.read.parquet(lake.token_map)
@@ -61,10 +65,10 @@ def read_token_map(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # ---------------------------------------------------------------- overnight
 
-def overnight_rows(feed: DataFrame) -> DataFrame:
+def overnight_rows(feed: DataFrame, first_number: int = 1) -> DataFrame:
     """Feed rows with their commit: ``batch_id`` (the commit number), ingest ``timestamp``
     and ``_commit_time``. The file catalog is one row per file and joins size-checked."""
-    catalog = changes.commit_catalog(feed).select(
+    catalog = changes.commit_catalog(feed, first_number=first_number).select(
         "source_file", F.col("commit_number").alias("batch_id"), "timestamp", "_commit_time")
     return join_small(feed, catalog, "source_file")
 
@@ -85,12 +89,14 @@ def overnight_commits(staged: DataFrame, keys=("submission_id",)) -> DataFrame:
 
 
 def ingest_overnight(spark: SparkSession, feed: DataFrame, lake: Lake, keys=("submission_id",),
-                     write_raw: bool = True) -> Lake:
+                     write_raw: bool = True, first_number: int = 1) -> Lake:
     """Tokenize every landed overnight file, write raw batches, token pairs and commits.
 
-    ``feed`` holds the 77 feed columns plus ``source_file`` and ``file_arrived_at``.
+    ``feed`` holds the 77 feed columns plus ``source_file`` and ``file_arrived_at``; its
+    files become commits ``first_number``, ``first_number + 1``, ... in arrival order.
     """
-    staged = stage_batches(spark, overnight_rows(feed), lake, OVERNIGHT)
+    staged = stage_batches(spark, overnight_rows(feed, first_number), lake, OVERNIGHT)
+    staged = staged.filter(F.col("batch_id") >= first_number)
     if write_raw:
         raw = staged.select(*RAW_OVERNIGHT_NAMES, "source_file", "batch_id")
         write_csv(raw, lake.raw(OVERNIGHT), folder_col="batch_id", mode="overwrite")
@@ -214,3 +220,41 @@ def read_location_report(spark: SparkSession, lake: Lake) -> DataFrame:
 def snapshot_columns(df: DataFrame) -> DataFrame:
     """The columns an ingest job returns from the current table."""
     return df.select(*SNAPSHOT_NAMES)
+
+
+# ---------------------------------------------------------------- arrivals in order
+
+def apply_in_arrival_order(spark: SparkSession, lake: Lake, files: DataFrame, messages: DataFrame,
+                           first_number: int) -> int:
+    """Apply overnight files and intraday messages that arrived interleaved, in one pass.
+
+    ``files`` holds feed rows with ``source_file``, ``file_arrived_at`` and ``_pos`` (the
+    arrival position of the file); ``messages`` holds message rows with ``_pos``. Applying
+    them one by one is equivalent to: every file becomes a commit in arrival order, then
+    each id takes the latest patch that arrived after its last overnight version in this
+    batch (or any patch, when the id was already stored and no file rewrote it). A patch
+    for an id that did not exist yet is lost. The patched rows form one more commit.
+    Returns the next free commit number.
+    """
+    n_files = files.select("source_file").distinct().count()
+    if n_files:
+        ingest_overnight(spark, files.drop("_pos"), lake, first_number=first_number)
+    patch_number = first_number + n_files
+    if messages.isEmpty():
+        return patch_number
+    staged = tokenize_intraday(spark, messages.drop("_pos"), lake, patch_number)
+    positions = messages.select("source_file", "_pos").distinct()
+    updates = staged.join(positions, "source_file")
+    rewritten = files.groupBy("submission_id").agg(F.max("_pos").alias("_base"))
+    later = updates.join(rewritten, "submission_id", "left").filter(
+        F.col("_base").isNull() | (F.col("_pos") > F.col("_base")))
+    latest = changes.latest_per_key(later.filter(F.col("submission_id").isNotNull()), ["submission_id"],
+                                    [F.col("_pos").desc(), F.col("element_index").desc()], tiebreak=F.lit(0))
+    current = current_snapshot(spark, lake).select(*CURRENT_NAMES)
+    patched = changes.patch(current, latest, PATCH_COLUMNS,
+                            keep_together=[["masked_zip_4_chars", "masked_zip_2_chars", "zip_token"]],
+                            present_flag={"masked_zip_4_chars": "zip"})
+    rows = (patched.withColumn("commit_number", F.lit(patch_number))
+                   .withColumn("_commit_time", F.lit(next_commit_time(spark, lake, patch_number))))
+    changes.write_commits(changes.with_lineage(rows), lake.history)
+    return patch_number + 1
