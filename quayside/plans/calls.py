@@ -193,3 +193,41 @@ def flattened_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Written channels documents read back as one row per call and channel."""
     lake, _ = _analysed_lake(spark, tables_dir)
     return TR.flatten_channels(read_channel_documents(spark, lake))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+
+CALL_METADATA_SQL = """
+SELECT DISTINCT regexp_replace(file_name, '\\.json$', '') AS session_id,
+  TRY_CAST(json_extract_string(body, '$.CustomerId') AS BIGINT) AS customer_id,
+  TRY_CAST(json_extract_string(body, '$.ClaimId') AS BIGINT) AS claim_id,
+  json_extract_string(body, '$.RecordPath') AS record_path
+FROM call_metadata
+WHERE json_valid(body) AND customer_id IS NOT NULL AND claim_id IS NOT NULL"""
+
+SUPPORTED_RECORDINGS_SQL = """
+WITH m AS (""" + CALL_METADATA_SQL + """),
+s AS (SELECT *, regexp_extract(record_path, '[^/]*$') AS seg FROM m)
+SELECT session_id, customer_id, claim_id, record_path,
+       CASE WHEN contains(seg, '.') THEN regexp_extract(seg, '[^.]*$') END AS media_format
+FROM s
+WHERE record_path IS NOT NULL AND media_format IN ('mp3', 'mp4', 'wav', 'flac')"""
+
+TRANSCRIPT_SUMMARY_SQL = """
+SELECT session_id, results.speaker_labels.speakers AS speakers,
+  CAST(len(coalesce(results.items, [])) AS INTEGER) AS item_count,
+  CAST(len(list_filter(coalesce(results.items, []), lambda x: x.type = 'pronunciation')) AS INTEGER) AS word_count,
+  CAST(len(coalesce(results.speaker_labels.segments, [])) AS INTEGER) AS segment_count,
+  results.transcripts[1].transcript AS transcript
+FROM transcripts WHERE job_status = 'COMPLETED' AND results IS NOT NULL"""
+
+TRANSCRIPT_WORDS_SQL = """
+WITH t AS (
+  SELECT session_id, results.items AS items FROM transcripts
+  WHERE job_status = 'COMPLETED' AND results IS NOT NULL),
+i AS (SELECT session_id, items, generate_subscripts(items, 1) AS k FROM t)
+SELECT session_id, CAST(k - 1 AS INTEGER) AS item_index,
+  items[k].alternatives[1].content ||
+    coalesce(CASE WHEN items[k + 1].type = 'punctuation' THEN items[k + 1].alternatives[1].content END, '') AS word,
+  items[k].start_time AS start_time, items[k].end_time AS end_time
+FROM i WHERE items[k].type = 'pronunciation'"""

@@ -386,3 +386,72 @@ def raw_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     per = (back_o.select(F.lit(S.OVERNIGHT).alias("feed"), "source_file")
            .unionByName(back_i.select(F.lit(S.INTRADAY).alias("feed"), "source_file")))
     return per.groupBy("feed", "source_file").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# Each statement states, over the landing tables registered as views, what the query of the
+# same subject returns; the tests compare the two.
+
+_MASKS = """
+  CASE WHEN {z} IS NULL OR regexp_matches({z}, '^[\\x00-\\x20]*$') THEN '' ELSE '*' || right({z}, 4) END
+    AS masked_zip_4_chars,
+  CASE WHEN {z} IS NULL OR regexp_matches({z}, '^[\\x00-\\x20]*$') THEN '' ELSE '***' || right({z}, 2) END
+    AS masked_zip_2_chars"""
+
+ZIP_MASKS_SQL = """
+WITH p AS (
+  SELECT zip, CASE WHEN regexp_matches(zip, '^[0-9]{1,4}$') THEN lpad(zip, 5, '0') ELSE zip END AS padded_zip
+  FROM (SELECT DISTINCT zip FROM overnight_submissions))
+SELECT zip, padded_zip,""" + _MASKS.format(z="padded_zip") + """
+FROM p"""
+
+CLEANED_FEED_ROWS_SQL = """
+WITH p AS (
+  SELECT submission_id, source_file, underwriter,
+         regexp_replace(submitted_on, '\\.[0-9]{1,9}$', '') AS day_text,
+         CASE WHEN regexp_matches(zip, '^[0-9]{1,4}$') THEN lpad(zip, 5, '0') ELSE zip END AS padded_zip
+  FROM overnight_submissions)
+SELECT submission_id, source_file,
+  CASE WHEN regexp_matches(day_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+       THEN strftime(try_strptime(day_text, '%Y-%m-%d %H:%M:%S'), '%Y/%m/%d') END AS submitted_on,
+  coalesce(underwriter, '') AS underwriter,""" + _MASKS.format(z="padded_zip") + """
+FROM p"""
+
+FILE_ROUTING_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, object_key, event_time,
+    CASE WHEN starts_with(object_key, 'overnight/submissions') AND ends_with(object_key, '.csv') THEN 'overnight'
+         WHEN starts_with(object_key, 'intraday/submissions') AND ends_with(object_key, '.xml') THEN 'intraday'
+    END AS flow
+  FROM file_arrivals)
+SELECT event_id, object_key, flow,
+  CASE WHEN flow IS NOT NULL THEN
+    flow || '/submissions/' || strftime(event_time AT TIME ZONE 'UTC', '%m_%d_%Y__%H_%M_%S') || '/' END AS target_path
+FROM e"""
+
+DISTINCT_SUBMISSIONS_BY_STATE_SQL = """
+SELECT state, CAST(count(DISTINCT submission_id) AS BIGINT) AS approx_distinct_submissions
+FROM overnight_submissions GROUP BY state"""
+
+SUBMISSION_LOOKUP_SQL = """
+WITH ids AS (
+  SELECT DISTINCT CAST(trim(id) AS BIGINT) AS submission_id
+  FROM (SELECT unnest(regexp_extract_all(body, '<SubmissionID>([^<]*)</SubmissionID>', 1)) AS id
+        FROM intraday_messages WHERE regexp_matches(body, '</Submissions?>\\s*$'))
+  WHERE regexp_matches(trim(id), '^[0-9]+$'))
+SELECT submission_id, source_file, submission_status, submitted_on, underwriter, organization, zip, year_built,
+       building_value, claim_description
+FROM overnight_submissions WHERE submission_id IN (SELECT submission_id FROM ids)"""
+
+HISTORY_REPLAY_SQL = """
+WITH files AS (SELECT source_file, min(file_arrived_at) AS arrived FROM overnight_submissions GROUP BY 1),
+c AS (SELECT source_file, row_number() OVER (ORDER BY arrived, source_file) AS commit_number FROM files),
+ids AS (SELECT DISTINCT c.commit_number, o.submission_id FROM overnight_submissions o JOIN c USING (source_file)),
+firsts AS (SELECT submission_id, min(commit_number) AS first_commit FROM ids GROUP BY 1),
+per AS (SELECT commit_number, count(*) AS n FROM ids GROUP BY 1),
+ins AS (SELECT first_commit AS commit_number, count(*) AS inserted FROM firsts GROUP BY 1)
+SELECT CAST(per.commit_number AS INTEGER) AS commit_number,
+       CAST(coalesce(inserted, 0) AS BIGINT) AS inserted,
+       CAST(n - coalesce(inserted, 0) AS BIGINT) AS replaced,
+       CAST(sum(coalesce(inserted, 0)) OVER (ORDER BY per.commit_number) AS BIGINT) AS current_rows
+FROM per LEFT JOIN ins USING (commit_number)"""
