@@ -39,7 +39,9 @@ def new_lake(spark: SparkSession, name: str = "lake") -> str:
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
                limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is
-    proven to be at most ``limit``; otherwise a shuffle join is planned."""
+    proven to be at most ``limit``; otherwise a shuffle join is planned. The small side
+    is cached so that counting it and joining it compute it once."""
+    small = small.cache()
     n = small.count()
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on, how)
