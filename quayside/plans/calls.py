@@ -63,6 +63,8 @@ def analyze_calls(spark: SparkSession, metadata: DataFrame, transcripts: DataFra
     docs = docs.select(*CALL_KEY, F.transform("_c", lambda c: F.struct(
         c["speaker_label"].alias("SpeakerLabel"), c["text"].alias("Text"))).alias("channels"))
     docs.write.mode("overwrite").json(lake.calls("channels"))
+    # The three analyses read the stored documents, so channels are assembled only once.
+    channels = TR.flatten_channels(read_channel_documents(spark, lake))
     keys = [*CALL_KEY, "speaker_label"]
     write_csv(TX.sentiment(channels, lexicon, keys), lake.calls("Sentiment"), mode="overwrite")
     write_csv(TX.key_phrases(channels, stopwords, keys), lake.calls("KeyPhrases"), mode="overwrite")
