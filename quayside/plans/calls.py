@@ -197,7 +197,7 @@ def flattened_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TR.flatten_channels(read_channel_documents(spark, lake))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 
 CALL_METADATA_SQL = """
 SELECT DISTINCT regexp_replace(file_name, '\\.json$', '') AS session_id,

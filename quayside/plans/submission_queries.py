@@ -388,7 +388,7 @@ def raw_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per.groupBy("feed", "source_file").agg(F.count(F.lit(1)).alias("rows"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB dialect)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB dialect)
 # Each statement states, over the landing tables registered as views, what the query of the
 # same subject returns; the tests compare the two.
 
