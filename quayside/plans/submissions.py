@@ -84,7 +84,10 @@ def overnight_commits(staged: DataFrame, keys=("submission_id",)) -> DataFrame:
     """The rows each overnight commit writes: cleaned, one per key, with lineage."""
     cleaned = clean_overnight(staged).select(*CURRENT_NAMES, F.col("batch_id").cast("int").alias("commit_number"),
                                              "_commit_time")
-    one_per_key = changes.latest_per_key(cleaned, ["commit_number", *keys], [])
+    # Ties between differing rows of one file are broken by the feed values only, so the
+    # same row wins on every run whatever tokens or commit times were assigned.
+    stable = changes.row_hash(cleaned, exclude=["zip_token", "timestamp", "_commit_time", "commit_number"])
+    one_per_key = changes.latest_per_key(cleaned, ["commit_number", *keys], [], tiebreak=stable)
     return changes.with_lineage(one_per_key)
 
 

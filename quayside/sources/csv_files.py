@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 CSV_OPTIONS = {
     "header": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "", "emptyValue": '""', "encoding": "UTF-8",
+    "nullValue": "", "encoding": "UTF-8",
 }
 
 
