@@ -18,6 +18,10 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "nullValue": "", "encoding": "UTF-8",
 }
+# Reading: an unquoted empty field is null and a quoted empty field ("") is the empty
+# string. The null marker must differ from "" for the reader to keep the two apart, so it
+# is NUL, a character the feeds never carry.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def write_csv(df: DataFrame, path: str, folder_col: str | None = None, mode: str = "append",
@@ -50,7 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, folder_col: s
     full = schema
     if folder_col is not None:
         full = T.StructType(schema.fields + [T.StructField(folder_col, T.StringType())])
-    df = (spark.read.options(**CSV_OPTIONS).option("enforceSchema", "false")
+    df = (spark.read.options(**CSV_READ_OPTIONS).option("enforceSchema", "false")
           .option("mode", "FAILFAST").schema(full).csv(path))
     if folder_col is not None and folder_type != "string":
         df = df.withColumn(folder_col, F.col(folder_col).cast(folder_type))
