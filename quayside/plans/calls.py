@@ -233,3 +233,54 @@ SELECT session_id, CAST(k - 1 AS INTEGER) AS item_index,
     coalesce(CASE WHEN items[k + 1].type = 'punctuation' THEN items[k + 1].alternatives[1].content END, '') AS word,
   items[k].start_time AS start_time, items[k].end_time AS end_time
 FROM i WHERE items[k].type = 'pronunciation'"""
+
+WORD_SPEAKERS_SQL = """
+WITH w AS (""" + TRANSCRIPT_WORDS_SQL + """),
+t AS (SELECT session_id, results.speaker_labels.segments AS segs FROM transcripts
+      WHERE job_status = 'COMPLETED' AND results IS NOT NULL),
+s AS (SELECT session_id, segs, generate_subscripts(segs, 1) AS sp FROM t),
+i AS (SELECT session_id, sp, segs[sp].items AS its, generate_subscripts(segs[sp].items, 1) AS ip FROM s),
+labels AS (
+  SELECT session_id, its[ip].start_time AS start_time, its[ip].end_time AS end_time,
+         arg_min(its[ip].speaker_label, sp * 1000000 + ip) AS speaker_label
+  FROM i GROUP BY 1, 2, 3)
+SELECT w.session_id, w.item_index, w.word, labels.speaker_label
+FROM w JOIN labels ON w.session_id = labels.session_id AND w.start_time = labels.start_time
+                   AND w.end_time = labels.end_time"""
+
+SPEAKER_TEXT_SQL = """
+WITH ws AS (""" + WORD_SPEAKERS_SQL + """),
+labelled AS (
+  SELECT session_id, CAST(regexp_extract(speaker_label, '^spk_([0-9]+)$', 1) AS INTEGER) AS spk, item_index, word
+  FROM ws WHERE regexp_matches(speaker_label, '^spk_[0-9]+$')),
+texts AS (SELECT session_id, spk, trim(string_agg(word, ' ' ORDER BY item_index)) AS text FROM labelled GROUP BY 1, 2),
+slots AS (
+  SELECT session_id, unnest(range(coalesce(results.speaker_labels.speakers, 0))) AS spk FROM transcripts
+  WHERE job_status = 'COMPLETED' AND results IS NOT NULL)
+SELECT slots.session_id, 'Speaker_' || slots.spk AS speaker_label, coalesce(texts.text, '') AS text
+FROM slots LEFT JOIN texts ON slots.session_id = texts.session_id AND slots.spk = texts.spk"""
+
+CHANNEL_SENTIMENT_SQL = """
+WITH channels AS (
+  SELECT session_id, 'All' AS speaker_label, coalesce(results.transcripts[1].transcript, '') AS text FROM transcripts
+  WHERE job_status = 'COMPLETED' AND results IS NOT NULL
+  UNION ALL
+  SELECT session_id, speaker_label, text FROM (""" + SPEAKER_TEXT_SQL + """)),
+words AS (SELECT session_id, speaker_label, lower(unnest(regexp_extract_all(text, '[\\p{L}\\p{Nd}'']+'))) AS w FROM channels),
+counts AS (
+  SELECT session_id, speaker_label, count(*) FILTER (WHERE polarity = 'positive') AS p,
+         count(*) FILTER (WHERE polarity = 'negative') AS n
+  FROM words JOIN sentiment_words ON words.w = lower(sentiment_words.word) GROUP BY 1, 2),
+base AS (
+  SELECT c.session_id, c.speaker_label, coalesce(p, 0) AS p, coalesce(n, 0) AS n
+  FROM channels c LEFT JOIN counts USING (session_id, speaker_label)),
+s AS (SELECT *, p - least(p, n) AS pos, n - least(p, n) AS neg, 2 * least(p, n) AS mix, 1 AS neu,
+             p + n + 1 AS d FROM base)
+SELECT session_id, speaker_label,
+  CASE greatest(pos, neg, mix, neu) WHEN mix THEN 'MIXED' WHEN neg THEN 'NEGATIVE' WHEN pos THEN 'POSITIVE'
+       ELSE 'NEUTRAL' END AS sentiment,
+  floor((2000 * pos + d) / (2 * d)) / 1000.0 AS positive_score,
+  floor((2000 * neg + d) / (2 * d)) / 1000.0 AS negative_score,
+  floor((2000 * neu + d) / (2 * d)) / 1000.0 AS neutral_score,
+  floor((2000 * mix + d) / (2 * d)) / 1000.0 AS mixed_score
+FROM s"""
