@@ -75,9 +75,10 @@ def write_commits(rows: DataFrame, path: str, sort_col: str = "submitted_on") ->
     """Write rows as commits, replacing only the ``commit_number`` partitions present.
 
     A retried commit therefore replaces its own partition and nothing else. Rows are
-    clustered by commit and sorted by submission day inside each file.
+    clustered by commit with a rebalance, which adaptive execution splits when one
+    commit is far larger than the rest, and sorted by submission day inside each file.
     """
-    (rows.repartition("commit_number").sortWithinPartitions("commit_number", sort_col)
+    (rows.hint("rebalance", "commit_number").sortWithinPartitions("commit_number", sort_col)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("commit_number").parquet(path))
 

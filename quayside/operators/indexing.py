@@ -31,3 +31,26 @@ def dense_index(df: DataFrame, key: str, name: str = "idx", rows_per_range: int
     indexed = (bucketed.join(F.broadcast(offsets), "_range")
                .withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint")))
     return indexed.drop("_range", "_offset"), n
+
+
+def positions_within(df: DataFrame, group_cols: list[str], order_cols: list[str], index_col: str,
+                     name: str = "line", rows_per_bucket: int = ROWS_PER_RANGE) -> DataFrame:
+    """Number rows 1, 2, ... within each group, in order of ``order_cols`` then ``index_col``.
+
+    ``index_col`` is an integer (such as a row's position in its stored file). Rows are
+    cut into buckets of ``index_col`` ranges; bucket sizes are counted map-side, a running
+    sum over the small per-bucket table gives each bucket's offset in its group, and a
+    window numbers rows inside a bucket. A group holding a large share of all rows is
+    therefore spread over many tasks instead of one.
+    """
+    bucket = F.floor(F.col(index_col) / F.lit(rows_per_bucket)).cast("bigint")
+    keyed = df.withColumn("_bucket", bucket)
+    bucket_keys = [*group_cols, *order_cols, "_bucket"]
+    sizes = keyed.groupBy(*bucket_keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*group_cols).orderBy(*order_cols, "_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select(*bucket_keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*bucket_keys).orderBy(index_col)
+    numbered = keyed.join(offsets, bucket_keys).withColumn(
+        name, (F.col("_offset") + F.row_number().over(inside)).cast("int"))
+    return numbered.drop("_bucket", "_offset")

@@ -15,6 +15,7 @@ from quayside.functions.dates import iso_day_path, utc_format
 from quayside.functions.tokens import keyed_token
 from quayside.functions.zip_codes import mask_suffix, pad_zip
 from quayside.operators import changes
+from quayside.operators.indexing import positions_within
 from quayside.operators.privacy import detokenize
 from quayside.operators.reports import LOCATION_KEYS
 from quayside.plans import submissions as S
@@ -123,13 +124,14 @@ def submission_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_zip_tokens(spark: SparkSession, tables_dir: str, secret: str = "quayside-demo-secret") -> DataFrame:
     """Tokens keyed by a secret, the batch (source file), the row's line in it and the ZIP.
 
-    The line is the row's position among its file's rows, taken from the stored order.
+    The line is the row's position among its file's rows, taken from the stored order and
+    numbered in bounded buckets, so one very large file does not fall to a single task.
     The secret enters the plan as a column of a one-row table joined by a constant key,
     so it never appears as a literal in query plans or logs.
     """
-    feed = with_file_position(overnight_feed(spark, tables_dir))
-    w = Window.partitionBy("source_file").orderBy("_stored_file", "_row_index")
-    lines = feed.select("submission_id", "source_file", "zip", F.row_number().over(w).cast("int").alias("line"))
+    feed = with_file_position(overnight_feed(spark, tables_dir)).select(
+        "submission_id", "source_file", "zip", "_stored_file", "_row_index")
+    lines = positions_within(feed, ["source_file"], ["_stored_file"], "_row_index")
     key = spark.createDataFrame([(0, secret)], "_k int, _secret string")
     keyed = lines.withColumn("_k", F.lit(0)).join(F.broadcast(key), "_k")
     token = keyed_token(F.col("_secret"), F.col("source_file"), F.col("line"), pad_zip(F.col("zip")))
@@ -166,7 +168,7 @@ def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = S.overnight_rows(overnight_feed(spark, tables_dir)).filter(F.col("batch_id") == 1)
     staged = S.stage_batches(spark, rows, lake, S.OVERNIGHT)
     first = S.clean_overnight(staged).select(*S.CURRENT_NAMES, F.lit(1).alias("commit_number"), "_commit_time")
-    (changes.with_lineage(first).repartition(1).sortWithinPartitions("submitted_on")
+    (changes.with_lineage(first).hint("rebalance").sortWithinPartitions("submitted_on")
         .write.mode("overwrite").partitionBy("commit_number").parquet(lake.history))
     return S.snapshot_columns(changes.read_history(spark, lake.history))
 

@@ -45,10 +45,10 @@ def stage_batches(spark: SparkSession, rows: DataFrame, lake: Lake, feed: str,
         done = staged_all.filter(F.col("feed") == feed).select("batch_id").distinct()  # partition values only
         fresh = join_small(rows, done, "batch_id", "left_anti")
     tokenized = add_zip_columns(fresh, token=token).withColumn("feed", F.lit(feed))
-    (tokenized.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (tokenized.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("feed", "batch_id").parquet(lake.tokenized))
     staged = join_small(read_staged(spark, lake, feed), batches, "batch_id", "left_semi")
-    (token_pairs(staged).repartition("batch_id").write.mode("overwrite")
+    (token_pairs(staged).hint("rebalance", "batch_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("feed", "batch_id").parquet(lake.token_map))
     return staged
 

@@ -29,13 +29,13 @@ def write_csv(df: DataFrame, path: str, folder_col: str | None = None, mode: str
     """Write headed CSV, optionally one folder per value of ``folder_col``.
 
     With ``folder_col`` and ``mode="overwrite"``, only the folders present in ``df`` are
-    replaced, so a retried batch replaces its own folder. ``single_file`` gathers each
-    folder's rows into one file (one task per folder); by default files are written in
-    parallel.
+    replaced, so a retried batch replaces its own folder. ``single_file`` clusters each
+    folder's rows into as few files as adaptive execution allows (a very large folder is
+    still split across tasks); by default files are written in parallel.
     """
     out = df
     if folder_col is not None:
-        out = out.repartition(folder_col) if single_file else out
+        out = out.hint("rebalance", folder_col) if single_file else out
     elif single_file:
         out = out.repartition(1)
     w = out.write.mode(mode).options(**CSV_OPTIONS).option("partitionOverwriteMode", "dynamic")

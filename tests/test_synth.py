@@ -42,3 +42,15 @@ def test_generated_rows_do_not_depend_on_partitioning(spark, small_dir):
     assert first == again
     assert g.agg(F.min("submission_id"), F.max("submission_id")).first() == (5001, 5300)
     assert g.filter((F.col("average_cash") == 0) & (F.col("maximum_cash") != 0)).count() == 0
+
+
+def test_positions_within_groups_match_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from quayside.operators.indexing import positions_within
+    # made up for the test: one group far larger than the others, rows in shuffled order
+    df = spark.range(0, 3000).select(F.when(F.col("id") % 10 < 8, F.lit("big")).otherwise(
+        (F.col("id") % 7).cast("string")).alias("g"), F.lit("f").alias("stored"), ((F.col("id") * 7919) % 3001).alias("ix"))
+    got = positions_within(df, ["g"], ["stored"], "ix", rows_per_bucket=97)
+    want = df.withColumn("line", F.row_number().over(Window.partitionBy("g").orderBy("stored", "ix")))
+    assert sorted(got.select("g", "ix", "line").collect()) == sorted(want.select("g", "ix", "line").collect())
