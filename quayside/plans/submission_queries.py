@@ -45,15 +45,25 @@ def intraday_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "intraday_messages")
 
 
-def build_overnight(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> Lake:
+def build_overnight(spark: SparkSession, tables_dir: str, lake: Lake | None = None, refresh: bool = False) -> Lake:
+    """Ingest every overnight file into a (fresh) lake; optionally refresh both reports."""
     lake = lake or Lake(new_lake(spark))
-    return S.ingest_overnight(spark, overnight_feed(spark, tables_dir), lake)
+    S.ingest_overnight(spark, overnight_feed(spark, tables_dir), lake)
+    if refresh:
+        S.refresh_reports(spark, lake)
+    return lake
 
 
-def build_intraday(spark: SparkSession, tables_dir: str, ignore_nulls: bool = False) -> tuple[Lake, DataFrame]:
+def build_intraday(spark: SparkSession, tables_dir: str, ignore_nulls: bool = False,
+                   refresh: bool = False) -> tuple[Lake, DataFrame]:
+    """Ingest every overnight file, then patch from every intraday message; returns the lake
+    and the updates that matched nothing (also stored for replay)."""
     lake = build_overnight(spark, tables_dir)
     orphans = S.ingest_intraday(spark, intraday_feed(spark, tables_dir), lake, ignore_nulls=ignore_nulls)
-    return lake, orphans
+    orphans.write.mode("overwrite").parquet(f"{lake.root}/orphans/intraday")
+    if refresh:
+        S.refresh_reports(spark, lake)
+    return lake, spark.read.parquet(f"{lake.root}/orphans/intraday")
 
 
 def last_commit_before(spark: SparkSession, tables_dir: str, instant: dt.datetime) -> int:
@@ -157,8 +167,9 @@ def overnight_tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def overnight_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current-submissions snapshot after applying every overnight file in order."""
-    lake = build_overnight(spark, tables_dir)
+    """The current-submissions snapshot after applying every overnight file in order (both
+    reports are refreshed too)."""
+    lake = build_overnight(spark, tables_dir, refresh=True)
     return S.snapshot_columns(S.current_snapshot(spark, lake))
 
 
@@ -305,14 +316,15 @@ def intraday_tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def intraday_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The snapshot after patching known submissions from every intraday message."""
-    lake, _ = build_intraday(spark, tables_dir)
+    """The snapshot after patching known submissions from every intraday message (both
+    reports are refreshed too)."""
+    lake, _ = build_intraday(spark, tables_dir, refresh=True)
     return S.snapshot_columns(S.current_snapshot(spark, lake))
 
 
 def intraday_current_ignoring_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As :func:`intraday_current`, but a null in the latest update keeps the stored value."""
-    lake, _ = build_intraday(spark, tables_dir, ignore_nulls=True)
+    lake, _ = build_intraday(spark, tables_dir, ignore_nulls=True, refresh=True)
     return S.snapshot_columns(S.current_snapshot(spark, lake))
 
 
@@ -457,3 +469,15 @@ SELECT CAST(per.commit_number AS INTEGER) AS commit_number,
        CAST(n - coalesce(inserted, 0) AS BIGINT) AS replaced,
        CAST(sum(coalesce(inserted, 0)) OVER (ORDER BY per.commit_number) AS BIGINT) AS current_rows
 FROM per LEFT JOIN ins USING (commit_number)"""
+
+FIRST_COMMITS_SQL = """
+WITH files AS (SELECT source_file, min(file_arrived_at) AS arrived FROM overnight_submissions GROUP BY 1),
+c AS (SELECT *, row_number() OVER (ORDER BY arrived, source_file) AS k FROM files),
+t AS (SELECT *, k + max(CAST(floor(epoch(arrived)) AS BIGINT) - k)
+                    OVER (ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ts FROM c),
+n AS (SELECT c.k, count(DISTINCT o.submission_id) AS rows
+      FROM overnight_submissions o JOIN c USING (source_file) GROUP BY 1)
+SELECT CAST(t.k AS INTEGER) AS commit_number,
+       strftime(make_timestamp(ts * 1000000), '%Y%m%d%H%M%S') || lpad(CAST(t.k AS VARCHAR), 9, '0') AS _commit_time,
+       CAST(n.rows AS BIGINT) AS rows
+FROM t JOIN n USING (k) WHERE t.k <= 50"""

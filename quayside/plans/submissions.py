@@ -30,16 +30,18 @@ INTRADAY = "intraday"
 # ---------------------------------------------------------------- staging and tokens
 
 def stage_batches(spark: SparkSession, rows: DataFrame, lake: Lake, feed: str,
-                  token: Column | None = None) -> DataFrame:
+                  token: Column | None = None, batches: DataFrame | None = None) -> DataFrame:
     """Tokenize the batches of ``rows`` (column ``batch_id``) once and return the stored copy.
 
     Batches already stored under the token root are not tokenized again, so a retry
     reuses their tokens. The token pairs of every batch in ``rows`` are (re)written from
     the stored copy, replacing that batch's pairs, so a crash between the two writes
-    leaves no raw token without its pair.
+    leaves no raw token without its pair. ``batches`` (one row per ``batch_id``) saves a
+    pass over ``rows`` when the caller already knows the batch ids.
     """
     staged_all = read_parquet_or_none(spark, lake.tokenized)
-    batches = rows.select("batch_id").distinct()
+    if batches is None:
+        batches = rows.select("batch_id").distinct()
     fresh = rows
     if staged_all is not None:
         done = staged_all.filter(F.col("feed") == feed).select("batch_id").distinct()  # partition values only
@@ -65,11 +67,17 @@ def read_token_map(spark: SparkSession, lake: Lake) -> DataFrame:
 
 # ---------------------------------------------------------------- overnight
 
-def overnight_rows(feed: DataFrame, first_number: int = 1) -> DataFrame:
-    """Feed rows with their commit: ``batch_id`` (the commit number), ingest ``timestamp``
-    and ``_commit_time``. The file catalog is one row per file and joins size-checked."""
-    catalog = changes.commit_catalog(feed, first_number=first_number).select(
+def overnight_catalog(feed: DataFrame, first_number: int = 1) -> DataFrame:
+    """One row per landed file: its ``batch_id`` (the commit number), ingest ``timestamp``
+    and ``_commit_time``."""
+    return changes.commit_catalog(feed, first_number=first_number).select(
         "source_file", F.col("commit_number").alias("batch_id"), "timestamp", "_commit_time")
+
+
+def overnight_rows(feed: DataFrame, first_number: int = 1, catalog: DataFrame | None = None) -> DataFrame:
+    """Feed rows with their commit. The file catalog is one row per file and joins
+    size-checked."""
+    catalog = catalog if catalog is not None else overnight_catalog(feed, first_number)
     return join_small(feed, catalog, "source_file")
 
 
@@ -98,8 +106,9 @@ def ingest_overnight(spark: SparkSession, feed: DataFrame, lake: Lake, keys=("su
     ``feed`` holds the 77 feed columns plus ``source_file`` and ``file_arrived_at``; its
     files become commits ``first_number``, ``first_number + 1``, ... in arrival order.
     """
-    staged = stage_batches(spark, overnight_rows(feed, first_number), lake, OVERNIGHT)
-    staged = staged.filter(F.col("batch_id") >= first_number)
+    catalog = overnight_catalog(feed, first_number)
+    staged = stage_batches(spark, overnight_rows(feed, first_number, catalog), lake, OVERNIGHT,
+                           batches=catalog.select("batch_id"))
     if write_raw:
         raw = staged.select(*RAW_OVERNIGHT_NAMES, "source_file", "batch_id")
         write_csv(raw, lake.raw(OVERNIGHT), folder_col="batch_id", mode="overwrite")
@@ -194,6 +203,8 @@ def ingest_intraday(spark: SparkSession, messages: DataFrame, lake: Lake, ignore
     Returns the updates that matched no current submission. Empty input writes an empty
     commit and changes nothing.
     """
+    if messages.isEmpty():
+        return conform_intraday(read_submission_elements(messages))
     commit_number = last_commit(spark, lake) + 1
     staged = tokenize_intraday(spark, messages, lake, commit_number)
     current = current_snapshot(spark, lake)
