@@ -37,3 +37,16 @@ def us_day_path(c) -> Column:
 def utc_format(ts, pattern: str) -> Column:
     """Format a timestamp as UTC wall-clock time, whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+
+
+def stamp_ingest(df, at=None):
+    """Add ``timestamp``, the batch's ingest time in epoch seconds: ``at`` (a datetime or
+    epoch seconds) when given, else the current time - one value for the whole batch."""
+    import datetime as dt
+    if at is None:
+        value = F.unix_seconds(F.current_timestamp())
+    elif isinstance(at, dt.datetime):
+        value = F.lit(int(at.timestamp()))
+    else:
+        value = F.lit(int(at))
+    return df.withColumn("timestamp", value.cast("bigint"))

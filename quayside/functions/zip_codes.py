@@ -35,3 +35,8 @@ def mask_suffix(c, keep: int, width: int = 5) -> Column:
     c = _col(c)
     stars = "*" * (width - keep)
     return F.when(is_blank(c), F.lit("")).otherwise(F.concat(F.lit(stars), F.right(c, F.lit(keep))))
+
+
+def default_empty(c) -> Column:
+    """A null value becomes the empty string; others are unchanged."""
+    return F.coalesce(_col(c), F.lit(""))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_day_path, us_day_path, utc_format
+from quayside.functions.zip_codes import default_empty
 from quayside.operators import changes
 from quayside.operators.privacy import add_zip_columns, token_pairs
 from quayside.operators.reports import sort_report, submissions_by_location
@@ -85,7 +86,7 @@ def clean_overnight(raw: DataFrame) -> DataFrame:
     """Overnight cleaning: submission day to ``yyyy/MM/dd`` (null if unparsable) and a
     null underwriter to ``""``."""
     return (raw.withColumn("submitted_on", iso_day_path("submitted_on"))
-               .withColumn("underwriter", F.coalesce(F.col("underwriter"), F.lit(""))))
+               .withColumn("underwriter", default_empty("underwriter")))
 
 
 def overnight_commits(staged: DataFrame, keys=("submission_id",)) -> DataFrame:

@@ -48,3 +48,24 @@ def quarantined_metadata(metadata: DataFrame) -> DataFrame:
 def completed_transcripts(transcripts: DataFrame) -> DataFrame:
     """Transcripts of finished jobs with results; failed jobs give no rows."""
     return transcripts.filter((F.col("job_status") == "COMPLETED") & F.col("results").isNotNull())
+
+
+def read_call_metadata_files(spark, path: str) -> DataFrame:
+    """Call metadata files below ``path`` as (file_name, arrived_at, body) rows, one per file."""
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value").alias("body"))
+
+
+def read_transcript_files(spark, path: str) -> DataFrame:
+    """Speech-to-text result documents below ``path`` (one JSON document per file, named by
+    session), with the nested results schema declared."""
+    from pyspark.sql import types as T
+
+    from quayside.schemas import TRANSCRIPT_RESULTS
+    schema = T.StructType([T.StructField("jobName", T.StringType()), T.StructField("status", T.StringType()),
+                           T.StructField("results", TRANSCRIPT_RESULTS)])
+    docs = spark.read.option("multiLine", "true").schema(schema).json(path)
+    return docs.select(F.regexp_replace(F.col("_metadata.file_name"), r"\.json$", "").alias("session_id"),
+                       F.coalesce(F.col("status"), F.when(F.col("results").isNotNull(), F.lit("COMPLETED"))
+                                  .otherwise(F.lit("FAILED"))).alias("job_status"), "results")

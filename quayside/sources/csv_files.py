@@ -44,13 +44,17 @@ def write_csv(df: DataFrame, path: str, folder_col: str | None = None, mode: str
     w.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, folder_col: str | None = None,
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None, folder_col: str | None = None,
              folder_type: str = "string") -> DataFrame:
     """Read headed CSV written by :func:`write_csv` with declared column types.
 
     The header must match the declared names in order (a reordered or renamed header is
-    rejected). ``folder_col`` is taken from the ``name=value`` folders.
+    rejected). ``folder_col`` is taken from the ``name=value`` folders. With no schema,
+    types are inferred from the data, which costs an extra pass and reads ZIP codes as
+    numbers; declared schemas are preferred.
     """
+    if schema is None:
+        return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "true").csv(path)
     full = schema
     if folder_col is not None:
         full = T.StructType(schema.fields + [T.StructField(folder_col, T.StringType())])
@@ -63,3 +67,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, folder_col: s
 
 def string_schema(names: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+
+def load_schema(json_text: str) -> T.StructType:
+    """A schema from its JSON form (as written by ``StructType.json()``)."""
+    import json
+    return T.StructType.fromJson(json.loads(json_text))

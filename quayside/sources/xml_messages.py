@@ -41,3 +41,26 @@ def quarantined_messages(messages: DataFrame, keep=("message_id", "source_file")
     parsed = _parsed(messages)
     bad = parsed.filter(F.col("_xml").isNull() | F.col("_xml._corrupt_record").isNotNull())
     return bad.select(*keep, F.lit("malformed_xml").alias("reason"))
+
+
+def read_xml_files(spark, path: str, row_tag: str = "Submission", schema=None) -> DataFrame:
+    """One row per ``row_tag`` element of the XML files below ``path``.
+
+    Without a schema every child element is read as text (so ZIP codes keep their leading
+    zeros); bodies that are not well-formed land in ``_corrupt_record``.
+    """
+    from pyspark.sql import types as T
+
+    from quayside.schemas import SUBMISSION_XML_STRUCT
+    schema = schema or T.StructType(SUBMISSION_XML_STRUCT.fields + [T.StructField("_corrupt_record", T.StringType())])
+    return (spark.read.option("rowTag", row_tag).options(**XML_OPTIONS).schema(schema).xml(path)
+            .withColumn("source_file", F.col("_metadata.file_path")))
+
+
+def ensure_columns(df: DataFrame, fields: dict) -> DataFrame:
+    """Make sure every ``name: type`` in ``fields`` exists: cast when present, else a typed
+    null. Optional elements (``YearBuilt``, ``BuildingValue``) may be absent from a batch."""
+    out = df
+    for name, kind in fields.items():
+        out = out.withColumn(name, F.col(name).try_cast(kind) if name in df.columns else F.lit(None).cast(kind))
+    return out
