@@ -56,3 +56,18 @@ def load_test_report(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_S
         "file_arrived_at", F.lit(dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)))
     S.ingest_overnight(spark, landed, lake)
     return S.refresh_reports(spark, lake)
+
+
+# Expected-result SQL (DuckDB dialect) for the prepared addresses.
+PREPARED_ADDRESSES_SQL = """
+WITH a AS (
+  SELECT address_id, state,
+    coalesce(nullif(post_comm, ''), nullif(nbrhd_comm, ''), nullif(uninc_comm, ''), nullif(inc_muni, ''),
+             nullif(county, '')) AS city,
+    concat_ws(' ', nullif(addnum_pre, ''), nullif(add_number, ''), nullif(addnum_suf, ''), nullif(stn_premod, ''),
+              nullif(stn_predir, ''), nullif(stn_pretyp, ''), nullif(stn_presep, ''), nullif(streetname, ''),
+              nullif(stn_postyp, ''), nullif(stn_posdir, ''), nullif(stn_posmod, '')) AS street,
+    CASE WHEN regexp_matches(nullif(zip_code, ''), '^[0-9]{1,4}$') THEN lpad(zip_code, 5, '0')
+         ELSE nullif(zip_code, '') END AS zip
+  FROM address_points)
+SELECT address_id, street, city, state, zip FROM a WHERE city IS NOT NULL AND zip IS NOT NULL"""
