@@ -1,10 +1,12 @@
 """Queries without expected SQL, checked against laws and a brute-force model on small tables."""
 
 import datetime as dt
+import os
 import re
 import xml.etree.ElementTree as ET
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from quayside.operators import changes
@@ -65,7 +67,9 @@ def _updates(messages):
     return out
 
 
-def test_intraday_ingest_matches_a_sequential_model(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_intraday_ingest_matches_a_sequential_model(spark, data_root, folder):
+    small_dir = os.path.join(data_root, folder)
     base = {r.submission_id: r.asDict() for r in Q.overnight_current(spark, small_dir).select(*DATA).collect()}
     latest = {}
     for u in sorted(_updates(read_table(spark, small_dir, "intraday_messages").collect()), key=lambda u: u["key"]):
@@ -81,7 +85,9 @@ def test_intraday_ingest_matches_a_sequential_model(spark, small_dir):
     assert got == expected
 
 
-def test_intraday_ignore_nulls_matches_a_sequential_model(spark, small_dir):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_intraday_ignore_nulls_matches_a_sequential_model(spark, data_root, folder):
+    small_dir = os.path.join(data_root, folder)
     base = {r.submission_id: r.asDict() for r in Q.overnight_current(spark, small_dir).select(*DATA).collect()}
     latest = {}
     for u in sorted(_updates(read_table(spark, small_dir, "intraday_messages").collect()), key=lambda u: u["key"]):
