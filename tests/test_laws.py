@@ -167,3 +167,69 @@ def test_load_test_report_counts_every_generated_submission(spark, small_dir):
     n = round(G.scale_of(spark, small_dir) * G.SUBMISSIONS_PER_SCALE)
     report = G.load_test_report(spark, small_dir)
     assert report.agg(F.sum("submissions_count")).first()[0] == n
+
+
+def _iso_day(v):
+    text = re.sub(r"\.[0-9]{1,9}$", "", v) if v is not None else None
+    if text is None or not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", text):
+        return None
+    try:
+        return dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S").strftime("%Y/%m/%d")
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_arrival_order_matches_a_sequential_replay(spark, data_root, folder):
+    from quayside.operators.routing import route_arrivals
+    from quayside.plans.lake import Lake
+    from quayside.workspace import new_lake
+
+    tables = os.path.join(data_root, folder)
+    arrivals = read_table(spark, tables, "file_arrivals").dropDuplicates(["event_id"])
+    events = route_arrivals(arrivals).filter(F.col("flow").isNotNull())
+    pos = F.struct("event_time", "event_id")
+    files = events.filter(F.col("flow") == "overnight").select(
+        F.col("object_key").alias("source_file"), pos.alias("_pos"), F.col("event_time").alias("file_arrived_at"))
+    msgs = events.filter(F.col("flow") == "intraday").select(F.col("object_key").alias("source_file"), pos.alias("_pos"))
+    feed = read_table(spark, tables, "overnight_submissions")
+    messages = read_table(spark, tables, "intraday_messages")
+    lake = Lake(new_lake(spark))
+    S.apply_in_arrival_order(spark, lake, feed.drop("file_arrived_at").join(files, "source_file"),
+                             messages.join(msgs, "source_file"), 1)
+    got = {r.submission_id: r.asDict() for r in S.current_snapshot(spark, lake).select(*DATA).collect()}
+
+    # Sequential replay in plain Python, one notification at a time.
+    rows_by_file, ambiguous = {}, set()
+    for r in feed.collect():
+        rows_by_file.setdefault(r.source_file, []).append(r)
+    bodies = {}
+    for m in messages.collect():
+        bodies.setdefault(m.source_file, []).append(m)
+    state = {}
+    order = sorted(events.select("event_id", "event_time", "object_key", "flow").collect(),
+                   key=lambda e: (e.event_time, e.event_id))
+    for e in order:
+        if e.flow == "overnight":
+            per_id = {}
+            for r in rows_by_file.get(e.object_key, []):
+                per_id.setdefault(r.submission_id, set()).add(tuple(r[c] for c in feed.columns if c != "file_arrived_at"))
+            for sid, versions in per_id.items():
+                r = next(x for x in rows_by_file[e.object_key] if x.submission_id == sid)
+                if len(versions) > 1:
+                    ambiguous.add(sid)
+                z = _pad(r.zip)
+                state[sid] = {"submission_id": sid, "submitted_on": _iso_day(r.submitted_on),
+                              "submission_status": r.submission_status, "underwriter": r.underwriter or "",
+                              "organization": r.organization, "street": r.street, "city": r.city, "state": r.state,
+                              "year_built": r.year_built, "building_value": r.building_value,
+                              "claim_amount": r.claim_amount, "masked_zip_4_chars": _mask(z, 4),
+                              "masked_zip_2_chars": _mask(z, 2)}
+        else:
+            for u in sorted(_updates(bodies.get(e.object_key, [])), key=lambda u: u["key"]):
+                sid = u["submission_id"]
+                if sid in state:
+                    state[sid].update({k: u[k] for k in DATA if k not in ("submission_id", "claim_amount")})
+    assert set(got) == set(state)
+    for sid in set(state) - ambiguous:
+        assert got[sid] == state[sid], sid
