@@ -5,6 +5,7 @@
 <root>/restricted/token_map/feed=<f>/batch_id=<n>/   (zip_token, zip) pairs
 <root>/raw/<feed>/<folder>=<value>/                   raw batches as headed CSV, no ZIP
 <root>/current_submissions/commit_number=<n>/         history of the keyed table
+<root>/current_compacted/through=<n>/                 snapshot as of commit n, the base for later reads
 <root>/reports/submissions_all                        lineage-free snapshot
 <root>/reports/submissions_by_state_city_zip          location report
 <root>/quarantine/<feed>/                             inputs set aside
@@ -44,6 +45,10 @@ class Lake:
     def history(self) -> str:
         return f"{self.root}/current_submissions"
 
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/current_compacted"
+
     @property
     def submissions_all(self) -> str:
         return f"{self.root}/reports/submissions_all"

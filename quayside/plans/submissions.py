@@ -123,8 +123,44 @@ def history(spark: SparkSession, lake: Lake, keys=("submission_id",)) -> DataFra
     return changes.read_history(spark, path)
 
 
+def compacted_through(spark: SparkSession, lake: Lake) -> int:
+    """The last commit folded into the newest compacted snapshot (0 when there is none)."""
+    c = read_parquet_or_none(spark, lake.compacted)
+    if c is None:
+        return 0
+    return c.select("through").agg(F.max("through")).first()[0] or 0
+
+
 def current_snapshot(spark: SparkSession, lake: Lake, as_of: int | None = None, keys=("submission_id",)) -> DataFrame:
-    return changes.snapshot(history(spark, lake, keys), list(keys), as_of)
+    """The current version of every key, as of commit ``as_of`` (default: the latest).
+
+    When a compacted snapshot covers commits up to ``k`` <= ``as_of``, only that snapshot
+    and the commits after ``k`` are ranked, so the cost follows the table's size and the
+    recent commits rather than the whole history.
+    """
+    h = history(spark, lake, keys)
+    k = compacted_through(spark, lake) if tuple(keys) == ("submission_id",) else 0
+    if k == 0 or (as_of is not None and as_of < k):
+        return changes.snapshot(h, list(keys), as_of)
+    base = (spark.read.parquet(f"{lake.compacted}/through={k}")
+            .withColumn("_file_name", F.col("_metadata.file_name")).select(*h.columns))
+    recent = h.filter(F.col("commit_number") > k)
+    return changes.snapshot(base.unionByName(recent), list(keys), as_of)
+
+
+def compact(spark: SparkSession, lake: Lake) -> int:
+    """Write the current snapshot, lineage included, as the base for later snapshots.
+
+    Each compaction goes to its own ``through=<commit>`` folder, so readers of an earlier
+    base are never disturbed and a retry rewrites only its own folder. Returns the commit
+    it covers.
+    """
+    through = last_commit(spark, lake)
+    if through == 0 or through == compacted_through(spark, lake):
+        return through
+    snap = current_snapshot(spark, lake).drop("_file_name")
+    snap.write.mode("overwrite").parquet(f"{lake.compacted}/through={through}")
+    return through
 
 
 def last_commit(spark: SparkSession, lake: Lake) -> int:
@@ -219,10 +255,13 @@ def ingest_intraday(spark: SparkSession, messages: DataFrame, lake: Lake, ignore
 def refresh_reports(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rewrite ``submissions_all`` and the location report from the current snapshot.
 
-    The snapshot is written once and the report aggregates the stored copy, reading only
-    the five columns it needs. Returns the report, read back in report order.
+    The snapshot is compacted (written once, with lineage, as the base for later reads),
+    ``submissions_all`` is its data columns, and the report aggregates the stored copy,
+    reading only the five columns it needs. Returns the report, read back in report order.
     """
-    changes.drop_lineage(current_snapshot(spark, lake)).write.mode("overwrite").parquet(lake.submissions_all)
+    through = compact(spark, lake)
+    base = spark.read.parquet(f"{lake.compacted}/through={through}") if through else current_snapshot(spark, lake)
+    changes.drop_lineage(base).drop("through").write.mode("overwrite").parquet(lake.submissions_all)
     report = sort_report(submissions_by_location(spark.read.parquet(lake.submissions_all)))
     report.write.mode("overwrite").parquet(lake.by_location)
     return read_location_report(spark, lake)

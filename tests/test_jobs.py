@@ -52,3 +52,18 @@ def test_patch_keeps_other_columns_and_timestamp(spark, small_dir):
     assert joined.filter((F.col("claim_amount") != F.col("c0")) | (F.col("timestamp") != F.col("t0"))).count() == 0
     assert set(after.columns) >= set(SNAPSHOT_NAMES)
     assert orphans.filter(F.col("submission_id").isNotNull()).join(after, "submission_id", "left_semi").count() == 0
+
+
+def test_compacted_snapshots_equal_full_history_reads(spark, small_dir):
+    from quayside.operators import changes
+    lake = Q.build_overnight(spark, small_dir)
+    full = _rows(changes.snapshot(S.history(spark, lake)).drop("_file_name"))
+    S.refresh_reports(spark, lake)
+    assert S.compacted_through(spark, lake) == S.last_commit(spark, lake)
+    assert _rows(S.current_snapshot(spark, lake).drop("_file_name")) == full
+    S.ingest_intraday(spark, read_table(spark, small_dir, "intraday_messages"), lake)
+    after = _rows(changes.snapshot(S.history(spark, lake)).drop("_file_name"))
+    assert _rows(S.current_snapshot(spark, lake).drop("_file_name")) == after
+    mid = S.last_commit(spark, lake) // 2
+    assert _rows(S.current_snapshot(spark, lake, as_of=mid).drop("_file_name")) == \
+        _rows(changes.snapshot(S.history(spark, lake), as_of=mid).drop("_file_name"))
