@@ -481,3 +481,22 @@ SELECT CAST(t.k AS INTEGER) AS commit_number,
        strftime(make_timestamp(ts * 1000000), '%Y%m%d%H%M%S') || lpad(CAST(t.k AS VARCHAR), 9, '0') AS _commit_time,
        CAST(n.rows AS BIGINT) AS rows
 FROM t JOIN n USING (k) WHERE t.k <= 50"""
+
+
+def status_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status change of every submission across the overnight and intraday commits.
+
+    One row per stored version whose status differs from the previous version of the same
+    submission (the first version always counts): the commit, its identifier, the previous
+    status and the new one. Versions per submission are bounded by the number of commits,
+    so the per-submission window stays small even for a submission updated very often.
+    """
+    lake, _ = build_intraday(spark, tables_dir)
+    h = S.history(spark, lake).select("submission_id", "commit_number", "_commit_time", "submission_status")
+    w = Window.partitionBy("submission_id").orderBy("commit_number")
+    prev = F.lag("submission_status").over(w)
+    first = F.row_number().over(w) == 1
+    marked = h.select("*", prev.alias("previous_status"), first.alias("_first"))
+    changed = marked.filter(F.col("_first") | ~F.col("submission_status").eqNullSafe(F.col("previous_status")))
+    return changed.select("submission_id", F.col("commit_number").cast("int"), "_commit_time", "previous_status",
+                          "submission_status")

@@ -233,3 +233,14 @@ def test_arrival_order_matches_a_sequential_replay(spark, data_root, folder):
     assert set(got) == set(state)
     for sid in set(state) - ambiguous:
         assert got[sid] == state[sid], sid
+
+
+def test_status_timeline_ends_at_the_current_status(spark, small_dir):
+    from pyspark.sql import Window
+    timeline = Q.status_timeline(spark, small_dir)
+    last = timeline.withColumn("_r", F.row_number().over(
+        Window.partitionBy("submission_id").orderBy(F.col("commit_number").desc()))).filter("_r = 1")
+    current = Q.intraday_current(spark, small_dir).select("submission_id", F.col("submission_status").alias("now"))
+    joined = last.join(current, "submission_id", "full")
+    assert joined.filter(~F.col("submission_status").eqNullSafe(F.col("now"))).count() == 0
+    assert timeline.filter(F.col("submission_status").eqNullSafe(F.col("previous_status"))).count() == 0
