@@ -11,20 +11,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.dates import iso_day_path, utc_format
+from quayside.functions.dates import iso_day_path
 from quayside.functions.tokens import keyed_token
 from quayside.functions.zip_codes import mask_suffix, pad_zip
 from quayside.operators import changes
 from quayside.operators.indexing import positions_within
 from quayside.operators.privacy import detokenize
-from quayside.operators.reports import LOCATION_KEYS
 from quayside.plans import submissions as S
 from quayside.plans.lake import Lake
 from quayside.schemas import (OVERNIGHT_FEED_NAMES, RAW_INTRADAY_NAMES, RAW_OVERNIGHT_NAMES, SNAPSHOT_NAMES,
                               XML_FIELDS)
 from quayside.sources.csv_files import read_csv, write_csv
 from quayside.sources.landing import read_table, with_file_position
-from quayside.sources.xml_messages import quarantined_messages, read_submission_elements
+from quayside.sources.xml_messages import read_submission_elements
 from quayside.workspace import join_small, new_lake
 
 FEED_RETURNED = ["submission_id", "source_file", "submission_status", "submitted_on", "underwriter",
