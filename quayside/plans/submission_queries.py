@@ -387,11 +387,11 @@ def raw_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged_o = S.read_staged(spark, lake, S.OVERNIGHT)
     path_o = f"{lake.root}/raw_by_file/{S.OVERNIGHT}"
     write_csv(staged_o.select(*RAW_OVERNIGHT_NAMES, "source_file"), path_o, folder_col="source_file",
-              mode="overwrite", single_file=True)
+              mode="overwrite")
     staged_i = S.tokenize_intraday(spark, intraday_feed(spark, tables_dir), lake, batch_id=S.last_commit(spark, lake) + 1)
     path_i = f"{lake.root}/raw_by_file/{S.INTRADAY}"
     write_csv(staged_i.select(*RAW_INTRADAY_NAMES, "source_file"), path_i, folder_col="source_file",
-              mode="overwrite", single_file=True)
+              mode="overwrite")
     back_o = read_csv(spark, path_o, raw_overnight_schema().__class__(
         [f for f in raw_overnight_schema().fields if f.name != "source_file"]), folder_col="source_file")
     back_i = read_csv(spark, path_i, raw_intraday_schema().__class__(
