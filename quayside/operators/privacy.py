@@ -1,9 +1,9 @@
 """Masking and tokenizing the ZIP code.
 
-Tokenizing pads the ZIP, adds two masks and a token, and keeps the clear ZIP only for the
-restricted token root. The tokenized batch is written once, under that root, and both the
-token pairs and the raw batch are projected from the stored copy, so every raw token has
-its pair and a retried batch reuses the tokens it already stored.
+Tokenizing pads the ZIP, adds two masks and a token, and keeps the clear ZIP only in the
+token map under the restricted root. Tokens are drawn once, when a batch's pairs are
+written; every other output takes its tokens from the stored pairs, so every raw token
+has its pair and a retried batch reuses the tokens it already stored.
 """
 
 from __future__ import annotations

@@ -1,8 +1,7 @@
 """Folder layout of a lake and the tables it keeps.
 
 ```
-<root>/restricted/tokenized/feed=<f>/batch_id=<n>/   tokenized batches with the clear ZIP
-<root>/restricted/token_map/feed=<f>/batch_id=<n>/   (zip_token, zip) pairs
+<root>/restricted/token_map/feed=<f>/batch_id=<n>/   (zip_token, zip) pairs keyed by file and row
 <root>/raw/<feed>/<folder>=<value>/                   raw batches as headed CSV, no ZIP
 <root>/current_submissions/commit_number=<n>/         history of the keyed table
 <root>/current_compacted/through=<n>/                 snapshot as of commit n, the base for later reads
@@ -30,10 +29,6 @@ class Lake:
     def restricted(self) -> str:
         return f"{self.root}/restricted"
 
-    @property
-    def tokenized(self) -> str:
-        return f"{self.restricted}/tokenized"
-
     @property
     def token_map(self) -> str:
         return f"{self.restricted}/token_map"

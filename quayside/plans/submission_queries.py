@@ -159,8 +159,8 @@ def file_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def overnight_tokenized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every overnight row tokenized, as stored for its raw batch."""
     lake = build_overnight(spark, tables_dir)
-    staged = S.read_staged(spark, lake, S.OVERNIGHT)
-    return staged.select("submission_id", "submission_status", "submitted_on", "organization", "year_built",
+    raw = S.read_raw(spark, lake, S.OVERNIGHT)
+    return raw.select("submission_id", "submission_status", "submitted_on", "organization", "year_built",
                          "building_value", "claim_amount", "masked_zip_4_chars", "masked_zip_2_chars",
                          "zip_token", "source_file")
 
@@ -281,22 +281,8 @@ def detokenized_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restored.select("zip_token", "submission_id", "source_file", "zip")
 
 
-def raw_overnight_schema():
-    from pyspark.sql import types as T
-
-    from quayside.schemas import OVERNIGHT_FEED_SCHEMA
-    fields = [f for f in OVERNIGHT_FEED_SCHEMA.fields if f.name != "zip"]
-    fields += [T.StructField(c, T.StringType()) for c in ("masked_zip_4_chars", "masked_zip_2_chars", "zip_token",
-                                                          "source_file")]
-    return T.StructType(fields)
-
-
-def raw_intraday_schema():
-    from pyspark.sql import types as T
-    ints = {"year_built", "building_value"}
-    fields = [T.StructField(c, T.LongType() if c == "submission_id" else T.IntegerType() if c in ints
-                            else T.StringType()) for c in RAW_INTRADAY_NAMES]
-    return T.StructType(fields + [T.StructField("source_file", T.StringType())])
+raw_overnight_schema = S.raw_overnight_schema
+raw_intraday_schema = S.raw_intraday_schema
 
 
 # ---------------------------------------------------------------- intraday queries
@@ -383,8 +369,8 @@ def raw_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw batches of both feeds written as headed CSV, one folder per landed file, and
     the rows read back per feed and file."""
     lake = Lake(new_lake(spark))
-    S.ingest_overnight(spark, overnight_feed(spark, tables_dir), lake, write_raw=False)
-    staged_o = S.read_staged(spark, lake, S.OVERNIGHT)
+    S.ingest_overnight(spark, overnight_feed(spark, tables_dir), lake)
+    staged_o = S.read_raw(spark, lake, S.OVERNIGHT)
     path_o = f"{lake.root}/raw_by_file/{S.OVERNIGHT}"
     write_csv(staged_o.select(*RAW_OVERNIGHT_NAMES, "source_file"), path_o, folder_col="source_file",
               mode="overwrite")

@@ -4,18 +4,21 @@ The overnight job applies landed files as commits numbered by arrival. Because a
 replaces whole rows, the history can be built for any number of files in one pass: each
 commit stores its own rows, one per submission id, and every later read (snapshot, as-of,
 changes) ranks versions by commit. Re-running a batch rewrites the same partitions with
-the same rows, and batches already tokenized reuse their stored tokens.
+the same rows, and batches already tokenized reuse their stored tokens. The token map is
+the only stored table that holds a clear ZIP.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import iso_day_path, us_day_path, utc_format
 from quayside.functions.zip_codes import default_empty
 from quayside.operators import changes
-from quayside.operators.privacy import add_zip_columns, token_pairs
+from quayside.functions.tokens import random_token
+from quayside.functions.zip_codes import pad_zip
+from quayside.operators.privacy import add_zip_columns
 from quayside.operators.reports import sort_report, submissions_by_location
 from quayside.plans.lake import Lake, read_parquet_or_none
 from quayside.schemas import (CURRENT_NAMES, PATCH_COLUMNS, RAW_INTRADAY_NAMES,
@@ -30,35 +33,54 @@ INTRADAY = "intraday"
 
 # ---------------------------------------------------------------- staging and tokens
 
+ROW_KEY = ["source_file", "_h1", "_h2", "_k"]
+DERIVED = ("batch_id", "timestamp", "_commit_time", "feed")
+
+
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Identify each row within its landed file by two hashes of its content and its
+    occurrence number among identical rows. Identical rows are interchangeable, so the key
+    resolves to the same content on every recomputation, whatever the row order."""
+    content = [F.col(c) for c in rows.columns if c not in DERIVED]
+    keyed = rows.withColumn("_h1", F.xxhash64(*content)).withColumn("_h2", F.hash(*content))
+    copies = Window.partitionBy("source_file", "_h1", "_h2").orderBy("_h1")
+    return keyed.withColumn("_k", F.row_number().over(copies))
+
+
 def stage_batches(spark: SparkSession, rows: DataFrame, lake: Lake, feed: str,
                   token: Column | None = None, batches: DataFrame | None = None) -> DataFrame:
-    """Tokenize the batches of ``rows`` (column ``batch_id``) once and return the stored copy.
+    """Tokenize the batches of ``rows`` (column ``batch_id``) and return them with tokens.
 
-    Batches already stored under the token root are not tokenized again, so a retry
-    reuses their tokens. The token pairs of every batch in ``rows`` are (re)written from
-    the stored copy, replacing that batch's pairs, so a crash between the two writes
-    leaves no raw token without its pair. ``batches`` (one row per ``batch_id``) saves a
-    pass over ``rows`` when the caller already knows the batch ids.
+    Each row's (token, clear ZIP) pair is written once to the token map, keyed by the
+    row's file and content key; batches already in the map are not tokenized again, so a
+    retry reuses their tokens. The returned rows (padded ``zip``, both masks and
+    ``zip_token``) take their tokens from the stored pairs, so every later write of them
+    carries tokens that resolve, and the token map stays the only stored copy of the clear
+    ZIP. ``batches`` (one row per ``batch_id``) saves a pass when the caller knows them.
+
+    The result is persisted because every output of the batch reads it; recomputing it
+    gives the same rows and tokens, so the cache only saves time. Callers unpersist it.
     """
-    staged_all = read_parquet_or_none(spark, lake.tokenized)
+    keyed = with_row_key(rows).persist()
+    stored_all = read_parquet_or_none(spark, lake.token_map)
     if batches is None:
         batches = rows.select("batch_id").distinct()
-    fresh = rows
-    if staged_all is not None:
-        done = staged_all.filter(F.col("feed") == feed).select("batch_id").distinct()  # partition values only
-        fresh = join_small(rows, done, "batch_id", "left_anti")
-    tokenized = add_zip_columns(fresh, token=token).withColumn("feed", F.lit(feed))
-    (tokenized.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "batch_id").parquet(lake.tokenized))
-    staged = join_small(read_staged(spark, lake, feed), batches, "batch_id", "left_semi")
-    (token_pairs(staged).hint("rebalance", "batch_id").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy("feed", "batch_id").parquet(lake.token_map))
-    return staged
-
-
-def read_staged(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
-    """The stored tokenized batches of one feed (each feed keeps its own columns)."""
-    return spark.read.option("basePath", lake.tokenized).parquet(f"{lake.tokenized}/feed={feed}")
+    fresh = keyed
+    if stored_all is not None:
+        done = stored_all.filter(F.col("feed") == feed).select("batch_id").distinct()
+        fresh = join_small(keyed, done, "batch_id", "left_anti")
+    pairs = fresh.select(F.lit(feed).alias("feed"), "batch_id", *ROW_KEY, pad_zip(F.col("zip")).alias("zip"),
+                         (token if token is not None else random_token()).alias("zip_token"))
+    (pairs.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("feed", "batch_id").parquet(lake.token_map))
+    stored = spark.read.option("basePath", lake.token_map).parquet(f"{lake.token_map}/feed={feed}")
+    stored = join_small(stored, batches, "batch_id", "left_semi").select("batch_id", *ROW_KEY, "zip_token")
+    tokenized = add_zip_columns(keyed, token=F.lit(None).cast("string")).drop("zip_token")
+    out = (tokenized.join(stored, ["batch_id", *ROW_KEY]).drop("_h1", "_h2", "_k").withColumn("feed", F.lit(feed))
+           .persist())
+    out.count()
+    keyed.unpersist()
+    return out
 
 
 def read_token_map(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -66,6 +88,33 @@ def read_token_map(spark: SparkSession, lake: Lake) -> DataFrame:
     return spark.read.parquet(lake.token_map)
 
 
+def read_raw(spark: SparkSession, lake: Lake, feed: str) -> DataFrame:
+    """The raw batches of one feed as written (headed CSV, declared types, no clear ZIP)."""
+    from quayside.sources.csv_files import read_csv
+    schema = raw_overnight_schema() if feed == OVERNIGHT else raw_intraday_schema()
+    return read_csv(spark, lake.raw(feed), schema, folder_col="batch_id", folder_type="int")
+
+
+def raw_overnight_schema():
+    """Schema of a raw overnight batch: the feed without zip, the ZIP columns, the file."""
+    from pyspark.sql import types as T
+
+    from quayside.schemas import OVERNIGHT_FEED_SCHEMA
+    fields = [f for f in OVERNIGHT_FEED_SCHEMA.fields if f.name != "zip"]
+    fields += [T.StructField(c, T.StringType()) for c in ("masked_zip_4_chars", "masked_zip_2_chars", "zip_token",
+                                                          "source_file")]
+    return T.StructType(fields)
+
+
+def raw_intraday_schema():
+    """Schema of a raw intraday batch: the thirteen intraday columns and the file."""
+    from pyspark.sql import types as T
+    ints = {"year_built", "building_value"}
+    fields = [T.StructField(c, T.LongType() if c == "submission_id" else T.IntegerType() if c in ints
+                            else T.StringType()) for c in RAW_INTRADAY_NAMES]
+    return T.StructType(fields + [T.StructField("source_file", T.StringType())])
+
+
 # ---------------------------------------------------------------- overnight
 
 def overnight_catalog(feed: DataFrame, first_number: int = 1) -> DataFrame:
@@ -115,6 +164,7 @@ def ingest_overnight(spark: SparkSession, feed: DataFrame, lake: Lake, keys=("su
         write_csv(raw, lake.raw(OVERNIGHT), folder_col="batch_id", mode="overwrite")
     history_path = lake.history if tuple(keys) == ("submission_id",) else lake.history + "_by_" + "_".join(keys)
     changes.write_commits(overnight_commits(staged, keys), history_path)
+    staged.unpersist()
     return lake
 
 
@@ -247,6 +297,7 @@ def ingest_intraday(spark: SparkSession, messages: DataFrame, lake: Lake, ignore
     current = current_snapshot(spark, lake)
     commit_time = next_commit_time(spark, lake, commit_number)
     changes.write_commits(patch_current(current, staged, commit_number, commit_time, ignore_nulls), lake.history)
+    staged.unpersist()
     return orphan_updates(current, staged)
 
 

@@ -54,3 +54,36 @@ def test_positions_within_groups_match_a_plain_window(spark):
     got = positions_within(df, ["g"], ["stored"], "ix", rows_per_bucket=97)
     want = df.withColumn("line", F.row_number().over(Window.partitionBy("g").orderBy("stored", "ix")))
     assert sorted(got.select("g", "ix", "line").collect()) == sorted(want.select("g", "ix", "line").collect())
+
+
+def test_generated_rows_meet_their_domains(spark, small_dir):
+    addresses = prepare_addresses(read_table(spark, small_dir, "address_points"))
+    as_of = dt.date(2026, 3, 31)
+    g = generate_submissions(spark, 2000, addresses, 5, as_of).cache()
+    day = F.to_date(F.substring("submitted_on", 1, 10))
+    bad = {
+        "submitted_on": g.filter((day > F.lit(as_of)) | (day < F.date_sub(F.lit(as_of), 61))),
+        "expiry": g.filter(~F.datediff(F.to_date("expiry_date", "MM/dd/yy"), day).between(0, 90)),
+        "amount rounding": g.filter((F.col("building_value") % 1000 != 0) | ~F.col("building_value").between(10_000, 1_000_000)),
+        "premium": g.filter((F.col("expiring_premium") % 100 != 0) | ~F.col("expiring_premium").between(1_000, 50_000)),
+        "age": g.filter(F.col("age") != F.floor(F.datediff(day, F.make_date("year_built", F.lit(1), F.lit(1))) / 365.25)),
+        "updates": g.filter((F.col("roof_updated") < F.col("year_built")) | (F.col("roof_updated") > F.year(day))),
+        "stories": g.filter(~F.col("occupied_stories").between(1, F.col("stories"))),
+        "cash": g.filter((F.col("maximum_cash") < F.col("average_cash")) | (F.col("maximum_cash") > 100_000)),
+        "boiler": g.filter((F.col("boiler") == "None") & (F.col("number_of_boilers") != 0)),
+        "air": g.filter((F.col("air_conditioning") == "No") & ((F.col("tons") != 0) | (F.col("central_air_conditioning") != "No"))),
+        "safe": g.filter((F.col("safe") == "No") & (F.col("safe_type") != "")),
+        "signature": g.filter(F.col("signed_name") != F.col("principal_name")),
+        "commas": g.filter(F.col("organization").contains(",") | F.col("title_position").contains(",")),
+    }
+    assert {k: v.count() for k, v in bad.items()} == {k: 0 for k in bad}
+    shares = g.agg(F.avg((F.col("transit") == 0).cast("int")).alias("t"), F.avg((F.col("flood") == "Yes").cast("int")).alias("f")).first()
+    assert 0.85 < shares.t < 0.95 and 0.06 < shares.f < 0.14
+
+
+def test_another_seed_gives_other_addresses(spark, small_dir):
+    addresses = prepare_addresses(read_table(spark, small_dir, "address_points"))
+    rows = spark.range(0, 500).withColumnRenamed("id", "submission_id")
+    a = {r.submission_id: r.address_id for r in sample_addresses(rows, addresses, 1).collect()}
+    b = {r.submission_id: r.address_id for r in sample_addresses(rows, addresses, 2).collect()}
+    assert sum(a[k] != b[k] for k in a) > 400
