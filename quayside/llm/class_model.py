@@ -26,7 +26,7 @@ from quayside.llm.common import id_remainder, stored, table
 
 CLASSES = 40
 FREQUENT_WORDS = 2_000
-CHUNK_TOKENS = 2_000_000
+CHUNK_TOKENS = 1_000_000
 BUCKET_ROWS = 2_000_000
 END = 0  # code of the end of a text; no word hashes to it but by chance
 CHUNKS = ("chunk long, words array<long>, counts array<int>, doc_ids array<long>, held_out array<boolean>, "
@@ -128,9 +128,9 @@ def _word_classes(chunks: DataFrame, words: DataFrame, classes: int, frequent: i
                 pair, n = np.unique((v * k + w)[(v >= 0) & (w >= 0)], return_counts=True)
                 yield pd.DataFrame({"pair": pair, "n": n})
 
-    counted = chunks.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    pairs = np.zeros(k * k)
-    pairs[counted["pair"].to_numpy(int)] = counted["n"]
+    counted = chunks.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(k * k, np.float32)
+    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
     pairs = pairs.reshape(k, k)
     own = exchange_classes(pairs, classes)
 
@@ -186,9 +186,9 @@ def score_texts(docs: DataFrame, held_out: Column, classes: int = CLASSES, frequ
         words, sizes = words.withColumn("class", F.lit(once)), {}
     size = np.array([sizes.get(c, 0) for c in range(classes + 1)], float)
 
-    asked = chunks.select("chunk", F.explode("words").alias("word")).join(words, "word", "left")
+    asked = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(words, "word", "left")
     answers = asked.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct(
-        "word", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(once)).cast("byte").alias("class")))).alias("found"))
+        "place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(once)).cast("byte").alias("class")))).alias("found"))
     answers = answers.select("chunk", F.col("found.n").alias("n"), F.col("found.class").alias("class"))
 
     def per_text(batches):

@@ -77,8 +77,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int
                       .alias("finish")))
     queued = stored(queued, "mix-queue")
 
-    # Times up to 1 serve every target; a long last document can end later. All of those share the last slot.
-    timed = queued.withColumn("slot", F.least(F.floor(F.col("finish") * slots), F.lit(slots)))
+    timed = queued.withColumn("slot", F.floor(F.col("finish") * slots))
     running = F.sum("words").over(Window.orderBy("slot"))
     crossed = (timed.groupBy("slot").agg(F.sum("size").alias("words")).withColumn("total", running)
                .where(F.col("total") >= budget).orderBy("slot").select("slot", F.col("total") - F.col("words")).first())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from quayside.llm.common import table
 from quayside.workspace import new_lake
 
-BLOCK_IDS = 1_024
+BLOCK_IDS = 4_096
 SEGMENT_IDS = 1 << 18   # ids after which a segment ends with its document
 PACKED_SHARE = 0.95     # share of a block's ids that its bit width must hold
 REMEMBERED = 1_000_000  # words whose ids a task keeps at hand
@@ -41,7 +41,7 @@ def pack_block(ids: np.ndarray) -> bytes:
     needed = np.sort(np.frexp(rest.astype(np.float64))[1])
     bits = int(needed[int(np.ceil(PACKED_SHARE * len(ids))) - 1])
     out = np.flatnonzero(rest >> np.uint64(bits)) if bits < 32 else np.zeros(0, int)
-    packed = np.packbits((rest[:, None] >> np.arange(bits, dtype=np.uint32)) & 1)
+    packed = np.packbits(np.unpackbits(rest.astype(">u4").view(np.uint8).reshape(-1, 4), axis=1)[:, 32 - bits:])
     head = np.array([(least, len(ids), len(out), bits)], HEAD)
     return head.tobytes() + packed.tobytes() + out.astype("<u2").tobytes() + rest[out].astype("<u4").tobytes()
 
@@ -52,7 +52,7 @@ def unpack_block(data: bytes, at: int) -> np.ndarray:
     at += HEAD.itemsize
     size = (count * bits + 7) // 8
     flags = np.unpackbits(np.frombuffer(data, np.uint8, size, at), count=count * bits).reshape(count, bits)
-    rest = flags @ (np.uint64(1) << np.arange(bits, dtype=np.uint64))
+    rest = flags @ (np.uint64(1) << np.arange(bits, dtype=np.uint64)[::-1])
     places = np.frombuffer(data, "<u2", outliers, at + size)
     rest[places] = np.frombuffer(data, "<u4", outliers, at + size + 2 * outliers)
     return (rest + np.uint64(head["least"])).astype("<u4")
@@ -64,21 +64,40 @@ def pack_blocks(ids: np.ndarray) -> tuple[list[int], bytes]:
     return [0, *np.cumsum([len(b) for b in blocks])[:-1].tolist()], b"".join(blocks)
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: its own Latin-1 character where that
+    is visible, and for the others the characters from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = _byte_letters()
+
+
 class WordIds(dict):
     """Ids, as bytes, of words that follow a space or that don't; each word is encoded when first met."""
 
     def __init__(self, tokenizer, after_space: bool):
         super().__init__()
-        self.model, self.split, self.space = tokenizer.model, tokenizer.pre_tokenizer.pre_tokenize_str, " " * after_space
+        self.tokenize, self.split, self.space = tokenizer.model.tokenize, tokenizer.pre_tokenizer.pre_tokenize_str, " " * after_space
+        self.marks = {mark: self._ids([mark]) for mark in ",.;:!?"}
+
+    def _ids(self, pieces: list[str]) -> bytes:
+        return array("I", [t.id for piece in pieces for t in self.tokenize(piece)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        if word.isascii() and word.isalpha():  # one pre-token; the vocabulary writes a space as this letter
-            pieces = ["\u0120" * len(self.space) + word]
+        if word.isascii() and word.isalpha():  # letters, with the space before them, are one pre-token
+            ids = self._ids([BYTE_LETTERS[32] + word if self.space else word])
+        elif word.isalpha():
+            ids = self._ids([(self.space + word).encode().decode("latin-1").translate(BYTE_LETTERS)])
+        elif word[-1:] in self.marks and word[:-1].isalpha():  # and end before a mark
+            ids = self[word[:-1]] + self.marks[word[-1]]
         else:
-            pieces = [piece for piece, _ in self.split(self.space + word)]
-        self[word] = ids = array("I", [t.id for piece in pieces for t in self.model.tokenize(piece)]).tobytes()
+            ids = self._ids([piece for piece, _ in self.split(self.space + word)])
+        self[word] = ids
         return ids
 
 
