@@ -6,6 +6,8 @@ never raise, even with ANSI mode on.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,8 +37,15 @@ def us_day_path(c) -> Column:
 
 
 def utc_format(ts, pattern: str) -> Column:
-    """Format a timestamp as UTC wall-clock time, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+    """Format a timestamp as UTC wall-clock time, whatever the session time zone.
+
+    ``pattern`` is made of ``yyyy MM dd HH mm ss`` and literal text. The parts are cut from the text of a
+    timestamp without a zone, so an hour that the session's clocks skip or repeat stays as it is."""
+    seconds = F.unix_seconds(_col(ts))
+    text = F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("string")
+    starts = {"yyyy": 1, "MM": 6, "dd": 9, "HH": 12, "mm": 15, "ss": 18}
+    parts = [p for p in re.split("(yyyy|MM|dd|HH|mm|ss)", pattern) if p]
+    return F.concat(*[F.substring(text, starts[p], len(p)) if p in starts else F.lit(p) for p in parts])
 
 
 def stamp_ingest(df, at=None):

@@ -23,8 +23,10 @@ from quayside.schemas import LINEAGE_NAMES
 
 
 def row_hash(df: DataFrame, exclude: Sequence[str] = ()) -> Column:
-    """A 64-bit hash of a row's values, used to break ties the same way on every run."""
-    return F.xxhash64(*[F.col(c) for c in df.columns if c not in exclude])
+    """A 64-bit hash of a row's values, used to break ties the same way on every run. Which values are null is
+    hashed too: the hash function by itself skips nulls."""
+    values = [F.col(c) for c in df.columns if c not in exclude]
+    return F.xxhash64(*values, *[v.isNull() for v in values])
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
@@ -40,8 +42,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 
 
 def commit_catalog(feed: DataFrame, file_col: str = "source_file",
-                   arrived_col: str = "file_arrived_at", first_number: int = 1) -> DataFrame:
-    """Number the landed files 1, 2, ... in order of arrival, then name.
+                   arrived_col: str = "file_arrived_at", first_number: int = 1, after: int = 0) -> DataFrame:
+    """Number the landed files from ``first_number`` in order of arrival, then name; their ingest times
+    are later than ``after``, the last one stored.
 
     One row per file: ``commit_number``, ``arrived_at``, ``timestamp`` (the batch's ingest
     time in epoch seconds, never before its arrival and strictly rising with the commit)
@@ -53,7 +56,8 @@ def commit_catalog(feed: DataFrame, file_col: str = "source_file",
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = files.withColumn("commit_number", (F.row_number().over(order) + first_number - 1).cast("int"))
     slack = F.unix_seconds(F.col("arrived_at")) - F.col("commit_number")
-    numbered = numbered.withColumn("timestamp", (F.max(slack).over(running) + F.col("commit_number")).cast("bigint"))
+    slack = F.greatest(F.max(slack).over(running), F.lit(after - first_number + 1))
+    numbered = numbered.withColumn("timestamp", (slack + F.col("commit_number")).cast("bigint"))
     commit_time = F.concat(utc_format(F.timestamp_seconds("timestamp"), "yyyyMMddHHmmss"),
                            F.lpad(F.col("commit_number").cast("string"), 9, "0"))
     return numbered.withColumn("_commit_time", commit_time)

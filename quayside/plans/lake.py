@@ -2,6 +2,7 @@
 
 ```
 <root>/restricted/token_map/feed=<f>/batch_id=<n>/   (zip_token, zip) pairs keyed by file and row
+<root>/batches/                                       files ingested, with the commit of each
 <root>/raw/<feed>/<folder>=<value>/                   raw batches as headed CSV, no ZIP
 <root>/current_submissions/commit_number=<n>/         history of the keyed table
 <root>/current_compacted/through=<n>/                 snapshot as of commit n, the base for later reads
@@ -33,6 +34,10 @@ class Lake:
     def token_map(self) -> str:
         return f"{self.restricted}/token_map"
 
+    @property
+    def batches(self) -> str:
+        return f"{self.root}/batches"
+
     def raw(self, feed: str) -> str:
         return f"{self.root}/raw/{feed}"
 

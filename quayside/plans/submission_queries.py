@@ -125,7 +125,7 @@ def submission_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     elements = read_submission_elements(intraday_feed(spark, tables_dir), keep=("message_id",))
     ids = (elements.select(F.trim("SubmissionID").alias("_id"))
-           .filter(F.col("_id").rlike("^[0-9]+$")).select(F.col("_id").cast("bigint").alias("submission_id"))
+           .filter(F.col("_id").rlike("^[0-9]+$")).select(F.col("_id").try_cast("bigint").alias("submission_id"))
            .distinct())
     return overnight_feed(spark, tables_dir).join(ids, "submission_id", "left_semi").select(*FEED_RETURNED)
 

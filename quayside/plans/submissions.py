@@ -42,7 +42,8 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     occurrence number among identical rows. Identical rows are interchangeable, so the key
     resolves to the same content on every recomputation, whatever the row order."""
     content = [F.col(c) for c in rows.columns if c not in DERIVED]
-    keyed = rows.withColumn("_h1", F.xxhash64(*content)).withColumn("_h2", F.hash(*content))
+    nulls = [c.isNull() for c in content]
+    keyed = rows.withColumn("_h1", F.xxhash64(*content, *nulls)).withColumn("_h2", F.hash(*content, *nulls))
     copies = Window.partitionBy("source_file", "_h1", "_h2").orderBy("_h1")
     return keyed.withColumn("_k", F.row_number().over(copies))
 
@@ -52,8 +53,8 @@ def stage_batches(spark: SparkSession, rows: DataFrame, lake: Lake, feed: str,
     """Tokenize the batches of ``rows`` (column ``batch_id``) and return them with tokens.
 
     Each row's (token, clear ZIP) pair is written once to the token map, keyed by the
-    row's file and content key; batches already in the map are not tokenized again, so a
-    retry reuses their tokens. The returned rows (padded ``zip``, both masks and
+    row's file and content key; only rows without a stored pair are tokenized, so a retry
+    reuses its tokens and rows that are new to a known batch get theirs. The returned rows (padded ``zip``, both masks and
     ``zip_token``) take their tokens from the stored pairs, so every later write of them
     carries tokens that resolve, and the token map stays the only stored copy of the clear
     ZIP. ``batches`` (one row per ``batch_id``) saves a pass when the caller knows them.
@@ -67,18 +68,19 @@ def stage_batches(spark: SparkSession, rows: DataFrame, lake: Lake, feed: str,
         batches = rows.select("batch_id").distinct()
     fresh = keyed
     if stored_all is not None:
-        done = stored_all.filter(F.col("feed") == feed).select("batch_id").distinct()
-        fresh = join_small(keyed, done, "batch_id", "left_anti")
+        known = join_small(stored_all.filter(F.col("feed") == feed), batches, "batch_id", "left_semi")
+        if not known.isEmpty():
+            fresh = keyed.join(known.select("batch_id", *ROW_KEY), ["batch_id", *ROW_KEY], "left_anti")
     pairs = fresh.select(F.lit(feed).alias("feed"), "batch_id", *ROW_KEY, pad_zip(F.col("zip")).alias("zip"),
                          (token if token is not None else random_token()).alias("zip_token"))
-    (pairs.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed", "batch_id").parquet(lake.token_map))
+    pairs.hint("rebalance", "batch_id").write.mode("append").partitionBy("feed", "batch_id").parquet(lake.token_map)
     stored = spark.read.option("basePath", lake.token_map).parquet(f"{lake.token_map}/feed={feed}")
     stored = join_small(stored, batches, "batch_id", "left_semi").select("batch_id", *ROW_KEY, "zip_token")
     tokenized = add_zip_columns(keyed, token=F.lit(None).cast("string")).drop("zip_token")
     out = (tokenized.join(stored, ["batch_id", *ROW_KEY]).drop("_h1", "_h2", "_k").withColumn("feed", F.lit(feed))
            .persist())
-    out.count()
+    if (kept := out.count()) != (given := keyed.count()):
+        raise ValueError(f"{given} {feed} rows came in, but {kept} resolve to a token")
     keyed.unpersist()
     return out
 
@@ -124,6 +126,33 @@ def overnight_catalog(feed: DataFrame, first_number: int = 1) -> DataFrame:
         "source_file", F.col("commit_number").alias("batch_id"), "timestamp", "_commit_time")
 
 
+def next_batch_number(spark: SparkSession, lake: Lake) -> int:
+    """The first number that no stored commit, token pair or ingested file has. A batch that changed nothing has
+    no commit but has tokens, so its number isn't given out again."""
+    used = [last_commit(spark, lake)]
+    for path in (lake.token_map, lake.batches):
+        table = read_parquet_or_none(spark, path)
+        if table is not None:
+            used.append(table.agg(F.max("batch_id")).first()[0] or 0)
+    return max(used) + 1
+
+
+def register_files(spark: SparkSession, feed: DataFrame, lake: Lake) -> DataFrame:
+    """The catalog of a feed's files, as :func:`overnight_catalog` gives it. A file that was ingested before, going
+    by its name and arrival, keeps its number; others, corrected files sent again among them, get the next ones."""
+    files = feed.groupBy("source_file").agg(F.min("file_arrived_at").alias("file_arrived_at"))
+    known, after = read_parquet_or_none(spark, lake.batches), 0
+    if known is not None:
+        after = known.agg(F.max("timestamp")).first()[0] or 0
+        files = files.join(known, ["source_file", "file_arrived_at"], "left_anti")
+    fresh = changes.commit_catalog(files, first_number=next_batch_number(spark, lake), after=after).select(
+        "source_file", F.col("arrived_at").alias("file_arrived_at"), F.col("commit_number").alias("batch_id"), "timestamp",
+        "_commit_time")
+    fresh.write.mode("append").parquet(lake.batches)
+    arrived = feed.groupBy("source_file").agg(F.min("file_arrived_at").alias("file_arrived_at"))
+    return spark.read.parquet(lake.batches).join(arrived, ["source_file", "file_arrived_at"], "left_semi").drop("file_arrived_at")
+
+
 def overnight_rows(feed: DataFrame, first_number: int = 1, catalog: DataFrame | None = None) -> DataFrame:
     """Feed rows with their commit. The file catalog is one row per file and joins
     size-checked."""
@@ -150,14 +179,15 @@ def overnight_commits(staged: DataFrame, keys=("submission_id",)) -> DataFrame:
 
 
 def ingest_overnight(spark: SparkSession, feed: DataFrame, lake: Lake, keys=("submission_id",),
-                     write_raw: bool = True, first_number: int = 1) -> Lake:
+                     write_raw: bool = True, first_number: int | None = None) -> Lake:
     """Tokenize every landed overnight file, write raw batches, token pairs and commits.
 
     ``feed`` holds the 77 feed columns plus ``source_file`` and ``file_arrived_at``; its
-    files become commits ``first_number``, ``first_number + 1``, ... in arrival order.
+    files become commits in arrival order, after those that the lake has. A file ingested before is written again
+    as the same commit. ``first_number`` is for callers that keep their own record of numbers.
     """
-    catalog = overnight_catalog(feed, first_number)
-    staged = stage_batches(spark, overnight_rows(feed, first_number, catalog), lake, OVERNIGHT,
+    catalog = register_files(spark, feed, lake) if first_number is None else overnight_catalog(feed, first_number)
+    staged = stage_batches(spark, overnight_rows(feed, catalog=catalog), lake, OVERNIGHT,
                            batches=catalog.select("batch_id"))
     if write_raw:
         raw = staged.select(*RAW_OVERNIGHT_NAMES, "source_file", "batch_id")
@@ -249,7 +279,8 @@ def tokenize_intraday(spark: SparkSession, messages: DataFrame, lake: Lake, batc
     Bodies that are not well-formed are written to the intraday quarantine with their
     source file. The raw batch is written as headed CSV, one folder per ``raw_folder``.
     """
-    (quarantined_messages(messages).write.mode("overwrite").parquet(lake.quarantine(INTRADAY)))
+    (quarantined_messages(messages).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(lake.quarantine(INTRADAY)))
     elements = read_submission_elements(messages)
     rows = conform_intraday(elements).withColumn("batch_id", F.lit(batch_id))
     staged = stage_batches(spark, rows, lake, INTRADAY)
@@ -292,7 +323,7 @@ def ingest_intraday(spark: SparkSession, messages: DataFrame, lake: Lake, ignore
     """
     if messages.isEmpty():
         return conform_intraday(read_submission_elements(messages))
-    commit_number = last_commit(spark, lake) + 1
+    commit_number = next_batch_number(spark, lake)
     staged = tokenize_intraday(spark, messages, lake, commit_number)
     current = current_snapshot(spark, lake)
     commit_time = next_commit_time(spark, lake, commit_number)

@@ -6,12 +6,19 @@ is the call's session id, and the transcript of that session carries the same id
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.schemas import CALL_METADATA_JSON
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false"}
+
+
+def _one_document(body) -> Column:
+    """Whether a text is a single JSON document. The parser stops at the end of the first one, so the text is
+    tried inside an array and inside an object, where anything after it breaks one or the other."""
+    return (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"_":'), body, F.lit("}"))).isNotNull())
 
 
 def _parsed(metadata: DataFrame) -> DataFrame:
@@ -20,7 +27,7 @@ def _parsed(metadata: DataFrame) -> DataFrame:
     return files.withColumn("_doc", doc).select(
         "file_name",
         F.regexp_replace("file_name", r"\.json$", "").alias("session_id"),
-        (F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()).alias("_parsed"),
+        (F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull() & _one_document(F.col("body"))).alias("_parsed"),
         F.col("_doc.CustomerId").try_cast("bigint").alias("customer_id"),
         F.col("_doc.ClaimId").try_cast("bigint").alias("claim_id"),
         F.col("_doc.RecordPath").alias("record_path"),

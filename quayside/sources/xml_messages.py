@@ -18,7 +18,10 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
 
 
 def _parsed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("_xml", F.from_xml(F.col("body"), MESSAGE_XML_SCHEMA, XML_OPTIONS))
+    """The parsed body, null where anything but white space follows the root element's end."""
+    root = F.regexp_extract("body", r"<([\p{L}_][^\s/>]*)", 1)
+    ended = F.rtrim(F.regexp_replace("body", r"\s+$", "")).endswith(F.concat(F.lit("</"), root, F.lit(">")))
+    return messages.withColumn("_xml", F.when(ended, F.from_xml(F.col("body"), MESSAGE_XML_SCHEMA, XML_OPTIONS)))
 
 
 def read_submission_elements(messages: DataFrame, keep=("message_id", "source_file", "arrived_at")) -> DataFrame:
