@@ -97,7 +97,7 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.nd
             gain = (_entropy(with_row) - _entropy(between)).sum(1) + (_entropy(with_column) - _entropy(between)).sum(0)
             gain += (_entropy(same + right + left + itself) + _entropy(same)
                      - _entropy(np.diag(with_row)) - _entropy(np.diag(with_column)))
-            out, into = between.sum(1), between.sum(0)
+            out, into = between.sum(1) + left, between.sum(0) + right  # wherever the word goes, its neighbours' classes meet it
             gain -= _entropy(out + right.sum() + itself) - _entropy(out) + _entropy(into + left.sum() + itself) - _entropy(into)
             best = int(gain.argmax())
             between[best] += right
