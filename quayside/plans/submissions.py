@@ -119,10 +119,10 @@ def raw_intraday_schema():
 
 # ---------------------------------------------------------------- overnight
 
-def overnight_catalog(feed: DataFrame, first_number: int = 1) -> DataFrame:
-    """One row per landed file: its ``batch_id`` (the commit number), ingest ``timestamp``
+def overnight_catalog(feed: DataFrame, first_number: int = 1, after: int = 0) -> DataFrame:
+    """One row per landed file: its ``batch_id`` (the commit number), ingest ``timestamp``, later than ``after``,
     and ``_commit_time``."""
-    return changes.commit_catalog(feed, first_number=first_number).select(
+    return changes.commit_catalog(feed, first_number=first_number, after=after).select(
         "source_file", F.col("commit_number").alias("batch_id"), "timestamp", "_commit_time")
 
 
@@ -186,7 +186,10 @@ def ingest_overnight(spark: SparkSession, feed: DataFrame, lake: Lake, keys=("su
     files become commits in arrival order, after those that the lake has. A file ingested before is written again
     as the same commit. ``first_number`` is for callers that keep their own record of numbers.
     """
-    catalog = register_files(spark, feed, lake) if first_number is None else overnight_catalog(feed, first_number)
+    if first_number is None:
+        catalog = register_files(spark, feed, lake)
+    else:
+        catalog = overnight_catalog(feed, first_number, last_ingest_time(spark, lake, first_number))
     staged = stage_batches(spark, overnight_rows(feed, catalog=catalog), lake, OVERNIGHT,
                            batches=catalog.select("batch_id"))
     if write_raw:
@@ -251,11 +254,22 @@ def last_commit(spark: SparkSession, lake: Lake) -> int:
     return h.agg(F.max("commit_number")).first()[0] or 0
 
 
+def last_ingest_time(spark: SparkSession, lake: Lake, commit_number: int) -> int:
+    """The latest ingest time stored by a commit before ``commit_number`` (0 when there is none)."""
+    h = read_parquet_or_none(spark, lake.history)
+    if h is None:
+        return 0
+    return h.filter(F.col("commit_number") < commit_number).agg(F.max("timestamp")).first()[0] or 0
+
+
 def next_commit_time(spark: SparkSession, lake: Lake, commit_number: int) -> str:
     """A commit identifier for a commit made now: UTC time to the second, then the padded
-    commit number, never sorting before an earlier commit's identifier."""
+    commit number, never sorting before an earlier commit's identifier. A commit that is
+    written again keeps the identifier that it has."""
     now = spark.range(1).select(utc_format(F.current_timestamp(), "yyyyMMddHHmmss")).first()[0]
     h = read_parquet_or_none(spark, lake.history)
+    if h is not None and (stored := h.filter(F.col("commit_number") == commit_number).first()) is not None:
+        return stored["_commit_time"]
     prev = (h.agg(F.max("_commit_time")).first()[0] if h is not None else None) or ""
     return max(now, prev[:14]) + str(commit_number).rjust(9, "0")
 
