@@ -29,7 +29,7 @@ FREQUENT_WORDS = 2_000
 CHUNK_TOKENS = 1_000_000
 BUCKET_ROWS = 2_000_000
 END = 0  # code of the end of a text; no word hashes to it but by chance
-CHUNKS = ("chunk long, words array<long>, counts array<int>, doc_ids array<long>, held_out array<boolean>, "
+CHUNKS = ("chunk long, words array<long>, counts array<int>, doc_ids array<string>, held_out array<boolean>, "
           "lengths array<int>, codes binary")
 
 
@@ -50,8 +50,7 @@ def _chunks(batches):
                              "held_out": [[h for _, h, _ in docs]], "lengths": [lengths], "codes": [codes.tobytes()]})
 
     for batch in batches:
-        doc_ids = [None if pd.isna(d) else int(d) for d in batch["doc_id"]]
-        for doc_id, held, text in zip(doc_ids, batch["held_out"], batch["text"]):
+        for doc_id, held, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
             words = (text or "").encode("utf-8", "replace").lower().split()
             tokens += words
             tokens.append(None)
@@ -171,7 +170,9 @@ def _word_classes(chunks: DataFrame, words: DataFrame, classes: int, frequent: i
 def score_texts(docs: DataFrame, held_out: Column, classes: int = CLASSES, frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Token counts and log10 probabilities of every text of ``docs`` (``doc_id``, ``text``), learnt from the
     rows where ``held_out`` is false: ``base_score`` by add-one word frequency, ``score`` by the class model."""
-    chunks = stored(docs.select("doc_id", held_out.alias("held_out"), "text").mapInPandas(_chunks, CHUNKS), "word-codes")
+    # Ids travel as text: beside a null, pandas would turn them into floating-point numbers.
+    texts = docs.select(F.col("doc_id").cast("string"), held_out.alias("held_out"), "text")
+    chunks = stored(texts.mapInPandas(_chunks, CHUNKS), "word-codes")
     counted = chunks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select("w.words", "w.counts").where("counts > 0")
     words = stored(counted.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")), "words")
     n_words, n_tokens = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
@@ -206,7 +207,7 @@ def score_texts(docs: DataFrame, held_out: Column, classes: int = CLASSES, frequ
 
     texts = stored(chunks.drop("words", "counts").join(answers, "chunk").select(
         "doc_ids", "held_out", "lengths", "codes", "n", "class").mapInPandas(
-        per_text, "doc_ids array<long>, held_out array<boolean>, lengths array<int>, known array<long>, "
+        per_text, "doc_ids array<string>, held_out array<boolean>, lengths array<int>, known array<long>, "
                   "base array<double>, share array<double>, classes binary"), "class-codes")
 
     end_row = words.where(F.col("word") == END).first()
@@ -233,12 +234,13 @@ def score_texts(docs: DataFrame, held_out: Column, classes: int = CLASSES, frequ
                 starts = np.cumsum(t.lengths) - t.lengths
                 before = np.concatenate([[end], own[:-1]])
                 before[starts] = end
-                yield pd.DataFrame({"doc_id": pd.array([None if pd.isna(d) else int(d) for d in t.doc_ids], "Int64"),
-                                    "held_out": t.held_out, "n_tokens": t.lengths, "n_known": t.known, "train_tokens": n_tokens,
-                                    "base_score": t.base, "score": t.share + np.add.reduceat(follows[before, own], starts)})
+                yield pd.DataFrame({"doc_id": t.doc_ids, "held_out": t.held_out, "n_tokens": t.lengths, "n_known": t.known,
+                                    "train_tokens": n_tokens, "base_score": t.base,
+                                    "score": t.share + np.add.reduceat(follows[before, own], starts)})
 
-    return texts.mapInPandas(scores, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
-                                     "base_score double, score double")
+    scored = texts.mapInPandas(scores, "doc_id string, held_out boolean, n_tokens long, n_known long, train_tokens long, "
+                                       "base_score double, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ either of them within r of the border of the other's home cell, so a vector is c
 is that near, and every cell can be joined by itself: its home vectors against all vectors in it, which counts each
 link once from either side. Vectors that are exactly equal are compared as one, with their number.
 
-Defined results: null or zero vectors, and those with null or non-finite components or without a label, link
+Defined results: null or zero vectors, and those with null or non-finite components or without a label or an id, link
 with nothing and stay alone; vectors of different lengths don't link; repeated rows are copies of each
 other; extra columns are ignored; an empty table gives an empty result.
 """
@@ -80,7 +80,8 @@ def _cell_links(cosine: float):
 def link_embeddings(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     """(``vec_id``, ``n_links``, ``component_id``) for every row of ``vectors`` (``vec_id``, ``embedding``,
     ``label``): how many other vectors it links with, and the smallest id that links lead to."""
-    rows = vectors.select("vec_id", "label", "embedding", (usable(F.col("embedding")) & F.col("label").isNotNull()).alias("ok"))
+    ok = usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()
+    rows = vectors.select("vec_id", "label", "embedding", ok.alias("ok"))
     classes = stored(rows.where("ok").groupBy("label", "embedding")
                      .agg(F.min("vec_id").alias("item"), F.count("*").alias("copies"))
                      .withColumn("space", F.xxhash64("label", F.size("embedding"))), "vector-classes")

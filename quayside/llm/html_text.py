@@ -31,9 +31,10 @@ SIDE_TAGS = frozenset("aside audio button canvas datalist dialog embed fieldset
                       "menu nav noscript object optgroup option script search select style svg template textarea title "
                       "video".split())
 SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
-# Words in an element's class or id that mark it as something beside the main text.
+# Words in an element's class or id that mark it as something beside the main text, unless they only
+# say that the element has or lacks such a part.
 SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?|banner|nav|navbar|navigation|menu|breadcrumbs?|"
+    r"(?:^|[\s_-])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?<!\bwithout-)(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?|banner|nav|navbar|navigation|menu|breadcrumbs?|"
     r"sidebar|side-?bar|footer|masthead|site-?header|page-?header|comments?|comment-?list|replies|disqus|respond|cookies?|consent|"
     r"gdpr|notice|notification|alert|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|popup|modal|"
     r"overlay|widget|pagination|pager|toolbar|skip-?link)(?:$|[\s_-])", re.I)

@@ -10,7 +10,8 @@ fingerprints agree in some choice of blocks, and each choice with its bits is on
 give more, smaller indexes, so their number follows the number of fingerprints; the links found don't.
 
 Defined results: a null or empty text has fingerprint zero, linked like any other; repeated rows
-fall into one group; extra columns are ignored; an empty table gives an empty result.
+fall into one group; a row without an id links nothing and takes the group of its fingerprint, if there is one;
+extra columns are ignored; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -136,9 +137,9 @@ def _choices(n: int, max_distance: int) -> list[int]:
 
 
 def near_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """(``fingerprint``, ``component_id``) for every distinct fingerprint of ``prints`` (``doc_id``,
-    ``fingerprint``): the smallest id that chains of near fingerprints lead to."""
-    classes = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
+    """(``fingerprint``, ``component_id``) for every distinct fingerprint that ``prints`` (``doc_id``,
+    ``fingerprint``) has beside an id: the smallest id that chains of near fingerprints lead to."""
+    classes = stored(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "fingerprints")
     n = classes.count()
     masks = _choices(n, max_distance)
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
@@ -167,5 +168,5 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     docs = table(spark, tables_dir, "documents")
     prints = stored(docs.select("doc_id", fingerprints()("text").alias("fingerprint")), "prints")
-    return (prints.join(near_groups(prints), "fingerprint")
+    return (prints.join(near_groups(prints), "fingerprint", "left")
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))

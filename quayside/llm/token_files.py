@@ -139,7 +139,7 @@ def _segments(definition, end_id: int):
                                  "lengths": [[len(ids) for _, ids in held]], "block_starts": [starts], "blocks": [blocks]})
 
         for batch in batches:
-            doc_ids = [None if pd.isna(d) else int(d) for d in batch["doc_id"]]
+            doc_ids = [None if d is None else int(d) for d in batch["doc_id"]]
             for doc_id, text in zip(doc_ids, batch["text"]):
                 held.append((doc_id, np.append(tokenizer.ids(text or ""), np.uint32(end_id))))
                 size += len(held[-1][1])
@@ -158,7 +158,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInPandas(_segments(definition, end_id), SEGMENTS).write.parquet(path)
+    # Ids come as text: beside a null, pandas would turn them into floating-point numbers.
+    ordered.select(F.col("doc_id").cast("string"), "text").mapInPandas(_segments(definition, end_id), SEGMENTS).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -174,11 +175,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = np.concatenate([unpack_block(s.blocks, at) for at in s.block_starts])
                 ends = np.cumsum(s.lengths, dtype=np.int64)
                 starts = ends - s.lengths
-                yield pd.DataFrame({"doc_id": pd.array([None if pd.isna(d) else int(d) for d in s.doc_ids], "Int64"),
-                                    "start": offsets[s.part] + s.first + starts,
+                yield pd.DataFrame({"doc_id": s.doc_ids, "start": offsets[s.part] + s.first + starts,
                                     "ids": [ids[i:j].tobytes() for i, j in zip(starts, ends)]})
 
-    return segments.mapInPandas(documents, "doc_id long, start long, ids binary")
+    rows = segments.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    return (rows.mapInPandas(documents, "doc_id string, start long, ids binary")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
 
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,20 @@ def test_simhash_fingerprints_and_removal(odd):
     assert simhash.without_near_copies(odd.limit(0)).count() == 0
 
 
+def test_ids_beyond_floating_point_beside_nulls(spark, tmp_path):
+    ids = [None, 2**53 + 1, 2**53 + 3, None]
+    docs = spark.createDataFrame(list(zip(ids, ["a b c d", "e f g h", "e f g h", "i j k l"])), "doc_id long, text string")
+
+    def same(df):
+        return sorted((r["doc_id"] for r in df.collect()), key=str) == sorted(ids, key=str)
+
+    assert same(class_model.score_texts(docs.coalesce(1), F.lit(False)))
+    token_files.write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), str(tmp_path / "ids"))
+    assert same(token_files.read_token_files(spark, str(tmp_path / "ids")))
+    prints = docs.select("doc_id", F.lit(5).cast("long").alias("fingerprint")).union(spark.createDataFrame([(None, 4)], "a long, b long"))
+    assert [tuple(r) for r in simhash.near_groups(prints).collect()] == [(5, 2**53 + 1)]
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), ("a", "b", "c", None)[min(3, i % 10)]) for i in range(4_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
@@ -197,4 +211,6 @@ def test_main_text(spark):
     df = spark.createDataFrame([(i, p, "x") for i, p in enumerate(pages)], "page_id long, html string, text string")
     got = [r[0] for r in df.select(html_text.extract_text("html")).collect()]
     assert got[0] == got[1] == "\n\n".join(MAIN)
+    around = PAGE.replace('id="content"', 'class="layout no-sidebar has-comments"').format(open="", close="")
+    assert html_text.main_text(around) == got[0]
     assert got[2:5] == ["", "", "plain words"] and got[5].startswith("a") and got[6] == "deep"

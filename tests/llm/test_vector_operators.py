@@ -40,6 +40,13 @@ def test_links_equal_brute_force(vectors, monkeypatch, cell_rows):
     assert embedding_links.link_embeddings(df.limit(0)).count() == 0
 
 
+def test_vectors_without_an_id_stay_alone(spark):
+    rows = [(None, [1.0, 0.0], "a"), (2**53 + 1, [1.0, 0.001], "a"), (2**53 + 3, [1.0, 0.002], "a"), (None, None, "a")]
+    got = embedding_links.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(
+        [(None, 0, None)] * 2 + [(2**53 + 1, 1, 2**53 + 1), (2**53 + 3, 1, 2**53 + 1)], key=str)
+
+
 def test_search_recall_and_order(vectors):
     df, _, x = vectors
     found = vector_search.nearest_vectors(df, F.col("vec_id") % 10 == 0).collect()
