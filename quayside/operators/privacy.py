@@ -27,16 +27,6 @@ def add_zip_columns(df: DataFrame, zip_col: str = "zip", token: Column | None =
               .withColumn("zip_token", token if token is not None else random_token()))
 
 
-def token_pairs(tokenized: DataFrame, extra=("feed", "batch_id")) -> DataFrame:
-    """The (token, clear ZIP) pairs of tokenized rows; not deduplicated, null ZIPs included."""
-    return tokenized.select(*extra, "zip_token", "zip")
-
-
-def without_zip(tokenized: DataFrame, zip_col: str = "zip") -> DataFrame:
-    """The safe side of a tokenized frame: everything but the clear ZIP."""
-    return tokenized.drop(zip_col)
-
-
 def detokenize(safe: DataFrame, token_map: DataFrame) -> DataFrame:
     """Restore the ZIP of tokenized rows by joining the token map on ``zip_token``.
 

@@ -45,9 +45,3 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     n = small.count()
     side = F.broadcast(small) if n <= limit else small
     return big.join(side, on, how)
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and continue from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
