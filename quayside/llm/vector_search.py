@@ -3,8 +3,10 @@
 Centroids are fitted on a bounded sample with a penalty on large clusters. Every vector goes to the posting list
 of its nearest centroid and, near a border, to those of others that are almost as near. A query finds centroids by
 walking a neighbour graph that each task holds in memory, and reads the lists whose centroids are within a
-ratio of the nearest one's distance. The ratio is set on the sample, so that the share of true neighbours in those
-lists reaches a target. Lists that outgrow a task are read in parts.
+ratio of the nearest one's distance. Where the nearest lists hold too few vectors, as an outlier's own list does, the
+ratio counts from the list that completes the neighbours asked for, so every query finds as many as there are. The
+ratio is set on the sample, so that the share of true neighbours in those lists reaches a target. Lists that outgrow a
+task are read in parts.
 
 Defined results: vectors that are null or zero or hold null or non-finite components take no part, nor do
 those of another length than most; of exactly equal vectors, the ones with the smallest ids are found; extra
@@ -85,29 +87,42 @@ class CentroidGraph:
             row, to = row[new], to[new]
             met[row, to] = np.sqrt(((x[row] - self.centroids[to]) ** 2).sum(1))
 
-    def lists(self, ratio: float):
-        """A column function from vector to the lists within ``ratio``."""
+    def lists(self, ratio: float, homes: np.ndarray | None = None, k: int = 0):
+        """A column function from vector to the lists within ``ratio``, the nearest first. With ``homes``, the
+        number of vectors nearest to each centroid, the lists hold more than ``k`` vectors if there are so many."""
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def chosen(embeddings: pd.Series) -> pd.Series:
             found = []
             for at in range(0, len(embeddings), 256):
-                near = np.isfinite(self.within(matrix(embeddings.iloc[at:at + 256]), ratio))
-                found += [np.flatnonzero(n).tolist() for n in near]
+                x = matrix(embeddings.iloc[at:at + 256])
+                far = self.within(x, ratio)
+                if homes is not None and (few := homes[far.argmin(1)] <= k).any():
+                    every = np.sqrt(_squares(x[few], self.centroids))
+                    far[few] = np.where(every <= ratio * _reach(every, homes, k)[:, None], every, np.inf)
+                found += [order[:n].tolist() for order, n in zip(far.argsort(1, kind="stable"), np.isfinite(far).sum(1))]
             return pd.Series(found)
 
         return chosen
 
 
-def ratio_for(graph: CentroidGraph, sample: np.ndarray, recall: float, k: int) -> float:
+def _reach(far: np.ndarray, homes: np.ndarray, k: int) -> np.ndarray:
+    """For each row of distances to all centroids, the one at which the lists so far hold more than ``k`` vectors."""
+    order = far.argsort(1)
+    enough = homes[order].cumsum(1) > k
+    enough[:, -1] = True
+    return np.take_along_axis(far, order, 1)[np.arange(len(far)), enough.argmax(1)]
+
+
+def ratio_for(graph: CentroidGraph, sample: np.ndarray, recall: float, k: int, homes: np.ndarray) -> float:
     """The smallest distance ratio whose lists hold ``recall`` of the sample's true neighbours."""
     queries = sample[:200]
     near = np.argsort(_squares(queries, sample), axis=1)[:, 1:k + 1]
     held = np.isfinite(np.vstack([graph.within(sample[i:i + 256], CLOSURE) for i in range(0, len(sample), 256)]))
     far = np.sqrt(_squares(queries, graph.centroids))
-    far /= np.maximum(far.min(1, keepdims=True), 1e-12)
+    far /= np.maximum(_reach(far, homes, k)[:, None], 1e-12)
     needed = np.where(held[near], far[:, None, :], np.inf).min(2)
-    return float(np.quantile(needed, recall)) * 1.001 if needed.size else 1.0
+    return max(1.0, float(np.quantile(needed, recall))) * 1.001 if needed.size else 1.0
 
 
 def _nearest(k: int):
@@ -142,9 +157,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, recall: f
     # Of equal vectors only the k + 1 smallest ids can be among a query's k nearest.
     equal = Window.partitionBy("embedding").orderBy("vec_id")
     postings = stored(rows.withColumn("copy", F.row_number().over(equal)).where(F.col("copy") <= k + 1)
-                      .select("vec_id", "embedding", F.explode(graph.lists(CLOSURE)("embedding")).alias("list")), "postings")
+                      .select("vec_id", "embedding", F.posexplode(graph.lists(CLOSURE)("embedding")).alias("place", "list")), "postings")
+    homes = np.zeros(len(graph.centroids), int)
+    for row in postings.where("place = 0").groupBy("list").count().collect():
+        homes[row["list"]] = row["count"]
+    ratio = ratio_for(graph, sample, recall, k, homes)
     asked = stored(rows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding", F.explode(
-        graph.lists(ratio_for(graph, sample, recall, k))("embedding")).alias("list")), "queries")
+        graph.lists(ratio, homes, k)("embedding")).alias("list")), "queries")
 
     def parts(df: DataFrame) -> Column:
         """In how many parts each list is read, as an array over the lists, at most MAX_LISTS."""
@@ -159,7 +178,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, recall: f
                 .groupBy("list", "part", "query_part"))
 
     found = (dealt(asked, "query_id", "query_part", query_parts, "part", posting_parts)
-             .cogroup(dealt(postings, "vec_id", "part", posting_parts, "query_part", query_parts))
+             .cogroup(dealt(postings.drop("place"), "vec_id", "part", posting_parts, "query_part", query_parts))
              .applyInPandas(_nearest(k), "query_id long, vec_id long, score double").distinct())
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -63,3 +63,14 @@ def test_search_recall_and_order(vectors):
     assert hits / total >= 0.9 and all(r["query_id"] < 10_000 and r["vec_id"] < 10_000 for r in found)
     assert vector_search.nearest_vectors(df.limit(0), F.lit(True)).count() == 0
     assert vector_search.nearest_vectors(df.limit(3), F.lit(True)).count() == 6
+
+
+def test_outliers_and_small_groups_find_k(spark):
+    rng = np.random.default_rng(9)
+    crowd = rng.normal(size=(300, 16))
+    outliers = np.vstack([np.eye(16), -np.eye(16)]) * rng.uniform(200, 900, (32, 1))
+    groups = np.repeat(rng.normal(scale=400, size=(20, 16)), 5, 0) + rng.normal(scale=0.01, size=(100, 16))
+    x = np.vstack([crowd, outliers, groups])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(df, F.lit(True)).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in found} == dict.fromkeys(range(len(x)), 10)
