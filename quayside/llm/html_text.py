@@ -4,7 +4,8 @@ A page is parsed into a tree. Every node gets a density: its characters per tag,
 stand in links compared with the whole body. Each node's sum of its children's densities says how much dense text
 it holds directly together, and the node with the largest sum is the core of the main text. The least
 density on the way from the body to that node is the threshold above which the surroundings count as main text too.
-Elements that say themselves what they are (navigation, footers, adverts, comments, forms, scripts) go first.
+Elements that say themselves what they are (navigation, footers, adverts, comments, forms, scripts) go first, unless
+they wrap the page's article or nearly all of its text: then only the side parts within them go.
 
 Defined results: null, empty or tagless html gives what text there is, possibly none; repeated rows give equal
 texts; extra columns are ignored; an empty table gives an empty result.
@@ -30,6 +31,8 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
 SIDE_TAGS = frozenset("aside audio button canvas datalist dialog embed fieldset footer form head iframe input label "
                       "menu nav noscript object optgroup option script search select style svg template textarea title "
                       "video".split())
+# Side parts by their tag that may also stand around a whole page.
+WRAPPERS = frozenset("fieldset form header".split())
 SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 # Words in an element's class or id that mark it as something beside the main text, unless they only
 # say that the element has or lacks such a part.
@@ -46,11 +49,12 @@ P_SCOPE = frozenset("html body table td th caption button object article section
 
 
 class Node:
-    __slots__ = ("tag", "parent", "items", "side", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "items", "side", "may_wrap", "story", "shown", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: Node | None, side: bool = False):
+    def __init__(self, tag: str, parent: Node | None, side: bool = False, may_wrap: bool = False, story: bool = False):
         self.tag, self.parent, self.side, self.items = tag, parent, side, []
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.may_wrap, self.story = may_wrap, story
+        self.shown = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
@@ -81,11 +85,12 @@ class TreeBuilder(HTMLParser):
             self._end({"head"}, set())
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        side = (tag in SIDE_TAGS or tag == "header" and not self._inside({"article", "main"})
-                or tag not in ("body", "article", "main") and bool(SIDE_NAMES.search(names))
-                or (given.get("role") or "").lower() in SIDE_ROLES or "hidden" in given
-                or "display:none" in (given.get("style") or "").replace(" ", "").lower())
-        node = Node(tag, self.at, side)
+        named = bool(SIDE_NAMES.search(names))
+        never = (tag in SIDE_TAGS and tag not in WRAPPERS or "hidden" in given
+                 or "display:none" in (given.get("style") or "").replace(" ", "").lower())
+        side = (never or tag in SIDE_TAGS or tag == "header" and not self._inside({"article", "main"})
+                or tag not in ("body", "article", "main") and named or (given.get("role") or "").lower() in SIDE_ROLES)
+        node = Node(tag, self.at, side, not never, tag in ("article", "main") and not named)
         self.nodes.append(node)
         self.at.items.append(node)
         if tag not in VOID:
@@ -110,6 +115,36 @@ class TreeBuilder(HTMLParser):
         self.at.items.append(data)
 
 
+def _open_wrappers(nodes: list[Node], body: Node) -> None:
+    """Side parts that wrap the page's article, or over four times the text outside side parts, are none. Where an
+    article or main element stands open, only its own text and parts count."""
+    for node in reversed(nodes):
+        if not node.side or node.may_wrap:
+            node.shown += sum(len("".join(i.split())) for i in node.items if isinstance(i, str))
+            if node.parent is not None:
+                node.parent.shown, node.parent.story = node.parent.shown + node.shown, node.parent.story or node.story
+    text, parts, declared, article, todo = 0, [], False, False, [(body, False)]
+    while todo:
+        node, inside = todo.pop()
+        if node.tag in ("article", "main") and node.shown:
+            inside, article = True, article or node.tag == "article"
+            if not declared:
+                declared, text, parts = True, 0, []
+        for item in node.items:
+            if isinstance(item, str):
+                text += len("".join(item.split())) if inside == declared else 0
+            elif not item.side:
+                todo.append((item, inside))
+            elif item.may_wrap and inside == declared:
+                parts.append((item, inside))
+        if parts and not todo:
+            part = max(parts, key=lambda p: (p[0].story and not article, p[0].shown))
+            if part[0].story and not article or part[0].shown > 4 * text:
+                part[0].side = False
+                parts.remove(part)
+                todo.append(part)
+
+
 def _weigh(nodes: list[Node], body: Node) -> None:
     """Counts, densities and sums of densities. Nodes stand in page order, so children come after parents."""
     kept = []
@@ -170,6 +205,7 @@ def main_text(html: str) -> str:
     tree.feed(html)
     tree.close()
     body = next((n for n in tree.nodes if n.tag == "body"), tree.root)
+    _open_wrappers(tree.nodes, body)
     _weigh(tree.nodes, body)
     inner = [n for n in tree.nodes if not n.side and n.chars]
     top = max(inner, key=lambda n: n.total, default=tree.root)

@@ -214,3 +214,11 @@ def test_main_text(spark):
     around = PAGE.replace('id="content"', 'class="layout no-sidebar has-comments"').format(open="", close="")
     assert html_text.main_text(around) == got[0]
     assert got[2:5] == ["", "", "plain words"] and got[5].startswith("a") and got[6] == "deep"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("wrapper", ['form id="page" action="/"', 'div class="layout right-sidebar"', 'form><div class="with-menu menu-open"'])
+def test_wrappers_that_look_like_side_parts(wrapper, tag):
+    page = PAGE.format(open=f"<{tag}>", close=f"</{tag}>").replace("<form><input><button>Send</button></form>", "<input><button>Send</button>")
+    wrapped = page.replace("<body>", f"<body><{wrapper}>").replace("</body>", "</div></form></body>")
+    assert html_text.main_text(wrapped) == "\n\n".join(MAIN)
