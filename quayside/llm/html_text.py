@@ -4,6 +4,7 @@ A page is parsed into a tree. Every node gets a density: its characters per tag,
 stand in links compared with the whole body. Each node's sum of its children's densities says how much dense text
 it holds directly together, and the node with the largest sum is the core of the main text. The least
 density on the way from the body to that node is the threshold above which the surroundings count as main text too.
+So do headings, paragraphs and articles beside it, however short, and an article around it is taken whole.
 Elements that say themselves what they are (navigation, footers, adverts, comments, forms, scripts) go first, unless
 they wrap the page's article or nearly all of its text: then only the side parts within them go.
 
@@ -31,6 +32,8 @@ BLOCKS = frozenset("address article aside blockquote body center dd details dial
 SIDE_TAGS = frozenset("aside audio button canvas datalist dialog embed fieldset footer form head iframe input label "
                       "menu nav noscript object optgroup option script search select style svg template textarea title "
                       "video".split())
+# Text beside the core that counts whatever its density, unless most of it is links.
+PROSE = frozenset("article blockquote h1 h2 h3 h4 h5 h6 header hgroup p pre".split())
 # Side parts by their tag that may also stand around a whole page.
 WRAPPERS = frozenset("fieldset form header".split())
 SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
@@ -199,6 +202,10 @@ def _blocks(top: Node) -> list[str]:
     return blocks
 
 
+def _mostly_links(node: Node) -> bool:
+    return 2 * node.link_chars > node.chars
+
+
 def main_text(html: str) -> str:
     """The main text's blocks in page order, parted by an empty line."""
     tree = TreeBuilder()
@@ -213,13 +220,15 @@ def main_text(html: str) -> str:
     while path[-1] is not body and path[-1].parent is not None:
         path.append(path[-1].parent)
     threshold = min(n.density for n in path)
-    declared = [n for n in path if n.tag in ("article", "main")]
-    if declared:
-        top = declared[0]
-    else:
-        for up in path[1:]:  # take in the surroundings while another part of them is as dense
-            if any(isinstance(n, Node) and not n.side and n not in path and n.total and n.density >= threshold for n in up.items):
-                top = up
+    whole = next((i for i, n in enumerate(path) if n.tag in ("article", "main")), 0)
+    top = path[whole]
+    for below, up in zip(path[whole:], path[whole + 1:]):  # take in the surroundings while another part of them is main text
+        beside = [n for n in up.items if isinstance(n, Node) and n is not below and not n.side and n.chars]
+        dense = any(n.density >= threshold for n in beside)
+        if dense or any(n.tag in PROSE and not _mostly_links(n) for n in beside) or any(isinstance(n, str) and n.strip() for n in up.items):
+            top = up
+            for n in beside:
+                n.side = not dense and _mostly_links(n)
     return "\n\n".join(_blocks(top))
 
 

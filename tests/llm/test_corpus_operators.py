@@ -222,3 +222,17 @@ def test_wrappers_that_look_like_side_parts(wrapper, tag):
     page = PAGE.format(open=f"<{tag}>", close=f"</{tag}>").replace("<form><input><button>Send</button></form>", "<input><button>Send</button>")
     wrapped = page.replace("<body>", f"<body><{wrapper}>").replace("</body>", "</div></form></body>")
     assert html_text.main_text(wrapped) == "\n\n".join(MAIN)
+
+
+LONG = "<p>" + "</p><p>".join(f"Paragraph {i} of the story has a good many words, so that its part is the densest." for i in range(6)) + "</p>"
+
+
+@pytest.mark.parametrize("page, first, last", [
+    ("<main><h1>A title</h1><article>{}</article></main>", "A title", None),
+    ("<main><article>{}</article><article><p>Part two.</p></article></main>", None, "Part two."),
+    ("<h1>A title</h1><p>It opens plainly.</p><div>{}</div>", "A title\n\nIt opens plainly.", None),
+    ("<div><ul><li><a href=/>Home</a><li><a href=/x>More</a></ul><h1>A title</h1><div>{}</div></div>", "A title", None),
+    ("Plain opening words.<div>{}</div>", "Plain opening words.", None)])
+def test_text_beside_the_core(page, first, last):
+    story = html_text.main_text(f"<article>{LONG}</article>")
+    assert html_text.main_text(f"<body>{page.format(LONG)}</body>") == "\n\n".join(filter(None, [first, story, last]))
