@@ -81,9 +81,10 @@ def encode_documents(docs: DataFrame, vocabulary: BytePairs, chunk: int = CHUNK_
     texts = docs.select("doc_id", "text")
     short = texts.where(F.coalesce(F.length("text"), F.lit(0)) <= chunk).select("doc_id", vocabulary.encode("text").alias("ids"))
 
+    # The text before the seam is measured by length, which counts characters as substring does; regexp_instr counts UTF-16 units.
     seams = F.transform(F.sequence(F.lit(1), F.floor((F.length("text") - 1) / chunk)),
-                        lambda k: F.struct(F.regexp_instr(F.substring("text", k * chunk + 1, F.lit(overlap)),
-                                                          F.lit(r"\p{L} \p{L}")).alias("found"), (k * chunk).alias("start")))
+                        lambda k: F.struct(F.length(F.regexp_extract(F.substring("text", k * chunk + 1, F.lit(overlap)),
+                                                                     r"(?s)^(.*?\p{L}) \p{L}", 1)).alias("found"), (k * chunk).alias("start")))
     cuts = F.transform(F.filter(seams, lambda s: s["found"] > 0), lambda s: s["start"] + s["found"])
     pieces = (texts.where(F.length("text") > chunk)
               .withColumn("row", F.monotonically_increasing_id())

@@ -35,6 +35,16 @@ def test_byte_pairs_equal_the_library_and_decode(spark, odd):
     assert byte_pairs.encode_documents(odd.limit(0), vocabulary).count() == 0
 
 
+def test_seams_after_characters_beyond_16_bits(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    with open(ranks, "rb") as file:
+        encoding = byte_pairs._encoding(file.read())
+    texts = ["😀ab cd " * 1_000, "𝒳 \n😀😀 word word" * 500]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = byte_pairs.encode_documents(docs, byte_pairs.BytePairs(spark, ranks), chunk=1_000, overlap=50).collect()
+    assert {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in got} == dict(enumerate(map(encoding.encode_ordinary, texts)))
+
+
 def test_token_files_round_trip(spark, odd, tmp_path):
     from tokenizers import Tokenizer
 
