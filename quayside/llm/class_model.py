@@ -1,9 +1,10 @@
 """Language-model scoring with Brown class-based bigrams.
 
 Exchange clustering puts the most frequent words into classes: each word in turn moves to the class that raises the
-likelihood of the class bigrams most. Every other word then joins the class that its neighbours speak for. A word's
-probability is that of its class after the class before it, times its share of its class. Words seen once form a class
-of their own, half of which is set aside for all unseen words, so the probabilities of all known words and
+likelihood of the class bigrams most. From there Spark exchanges all words seen more than once: in each round every word
+moves to the class that suits the classes of its neighbours best, until few words move or the likelihood no longer rises.
+A word's probability is that of its class after the class before it, times its share of its class. Words seen once form
+a class of their own, half of which is set aside for all unseen words, so the probabilities of all known words and
 "unseen" sum to one.
 
 Texts are tokenized once into chunks of word codes, each with a dictionary; all later steps count on codes. Only
@@ -18,7 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ CLASSES = 40
 FREQUENT_WORDS = 2_000
 CHUNK_TOKENS = 1_000_000
 BUCKET_ROWS = 2_000_000
+FEW_MOVES = 0.01  # share of the words that may still move when the exchange ends
 END = 0  # code of the end of a text; no word hashes to it but by chance
 CHUNKS = ("chunk long, words array<long>, counts array<int>, doc_ids array<string>, held_out array<boolean>, "
           "lengths array<int>, codes binary")
@@ -109,8 +111,8 @@ def exchange_classes(pairs: np.ndarray, classes: int, rounds: int = 12) -> np.nd
     return own
 
 
-def _word_classes(chunks: DataFrame, words: DataFrame, classes: int, frequent: int) -> DataFrame:
-    """(``word``, ``class``) for the words that stand beside a frequent word in training texts."""
+def _frequent_classes(chunks: DataFrame, words: DataFrame, classes: int, frequent: int) -> DataFrame:
+    """(``word``, ``class``) for the most frequent words, by the pairs that they form with each other."""
     top = np.sort(np.array([r["word"] for r in words.orderBy(F.desc("n"), "word").limit(frequent).collect()], np.int64))
     k = len(top)
 
@@ -133,38 +135,107 @@ def _word_classes(chunks: DataFrame, words: DataFrame, classes: int, frequent: i
     pairs = pairs.reshape(k, k)
     own = exchange_classes(pairs, classes)
 
-    # How much more often each class has a class before it, and after it, than chance has it.
-    between = np.full((classes, classes), 0.5)
-    np.add.at(between, (own[:, None], own[None, :]), pairs)
-    evidence = np.log(between * between.sum() / (between.sum(1)[:, None] * between.sum(0)))
-    evidence = np.vstack([evidence, evidence.T])
+    return chunks.sparkSession.createDataFrame(pd.DataFrame({"word": top, "class": own.astype("int32")}), "word long, class int")
 
-    def neighbours(batches):
-        for batch in batches:
-            for c in batch.itertuples():
-                at, codes = places(c), np.frombuffer(c.codes, "<i4").astype(np.int64)
-                known = np.append(own, -1)[at]
-                before, _ = _training_pairs(c.held_out, c.lengths, known, own[end] if end >= 0 else -1)
-                training = np.repeat(~np.asarray(c.held_out, bool), c.lengths)
-                after = np.append(known[1:], -1)[training]
-                rare, codes = at[training] < 0, codes[training]
-                sides = [codes[m] * 2 * classes + shift + x[m]
-                         for x, shift in ((before, 0), (after, classes)) for m in [rare & (x >= 0)]]
-                beside, n = np.unique(np.concatenate(sides), return_counts=True)
-                yield pd.DataFrame({"word": np.asarray(c.words)[beside // (2 * classes)], "beside": beside % (2 * classes), "n": n})
-
-    def choose(group: pd.DataFrame) -> pd.DataFrame:
-        word, place = np.unique(group["word"], return_inverse=True)
-        score = np.zeros((len(word), classes))
-        for c in range(classes):
-            score[:, c] = np.bincount(place, group["n"] * evidence[group["beside"], c], len(word))
-        return pd.DataFrame({"word": word, "class": score.argmax(1)})
-
-    tokens = words.agg(F.sum("n")).first()[0]
-    rest = (chunks.mapInPandas(neighbours, "word long, beside int, n int")
-            .groupBy(F.pmod("word", F.lit(tokens // BUCKET_ROWS + 1)).alias("bucket")).applyInPandas(choose, "word long, class int"))
-    frequent_ones = chunks.sparkSession.createDataFrame(pd.DataFrame({"word": top, "class": own.astype("int32")}), "word long, class int")
-    return rest.union(frequent_ones)
+
+def _answers(chunks: DataFrame, words: DataFrame, once: int) -> DataFrame:
+    """For each chunk, ``n`` and ``class`` of its words in their order."""
+    asked = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(words, "word", "left")
+    answers = asked.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct(
+        "place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(once)).cast("byte").alias("class")))).alias("found"))
+    return answers.select("chunk", F.col("found.n").alias("n"), F.col("found.class").alias("class"))
+
+
+def _end_class(words: DataFrame, once: int) -> int:
+    row = words.where(F.col("word") == END).first()
+    return row["class"] if row else once
+
+
+def _likelihood(between: np.ndarray) -> float:
+    """Log likelihood of class bigrams, but for a part that no exchange changes."""
+    return _entropy(between).sum() - _entropy(between.sum(0)).sum() - _entropy(between.sum(1)).sum()
+
+
+def best_classes(group: pd.DataFrame, between: np.ndarray) -> pd.DataFrame:
+    """The class in which each word raises the likelihood most. ``group`` has a word's ``own`` class and how often (``n``)
+    it has each class ``beside`` it: before it, or after it with the number of classes added. The last class is
+    that of rare words, which no word moves to."""
+    k = len(between)
+    word, first, place = np.unique(group["word"], return_index=True, return_inverse=True)
+    own = group["own"].to_numpy()[first].astype(int)
+    cell, at = np.unique(place * 2 * k + group["beside"].to_numpy(), return_inverse=True)
+    n, place, beside = np.bincount(at, group["n"]), cell // (2 * k), cell % (2 * k)
+    sides = np.hstack([between.T, between])
+    totals = [(np.bincount(place, n * m, len(word)), between.sum(axis)) for m, axis in ((beside < k, 0), (beside >= k, 1))]
+    score = np.empty((len(word), k - 1))
+    for c in range(k - 1):
+        without = np.maximum(0, sides[c, beside] - n * (own[place] == c))
+        score[:, c] = np.bincount(place, _entropy(without + n) - _entropy(without), len(word))
+        for mine, total in totals:
+            without = np.maximum(0, total[c] - mine * (own == c))
+            score[:, c] -= _entropy(without + mine) - _entropy(without)
+    best, known = score.argmax(1), own < k - 1
+    stays = known & (score[np.arange(len(word)), np.where(known, own, 0)] >= score.max(1) - 1e-6)
+    return pd.DataFrame({"word": word, "to": np.where(stays, own, best)})
+
+
+def _exchange_all(chunks: DataFrame, words: DataFrame, once: int) -> DataFrame:
+    """``words`` (``word``, ``n``, ``class``) after exchange rounds over all that occur more than once."""
+    k, before, likelihood = once + 1, words, -np.inf
+    n_tokens, n_repeated = words.agg(F.sum("n"), F.count_if(F.col("n") > 1)).first()
+    buckets = F.lit(n_tokens // BUCKET_ROWS + 1)
+    while True:
+        end = _end_class(words, once)
+        coded = (chunks.select("chunk", "words", "held_out", "lengths", "codes").join(_answers(chunks, words, once), "chunk")
+                 .withColumnRenamed("class", "own").persist(StorageLevel.DISK_ONLY))
+
+        def count_classes(batches):
+            for batch in batches:
+                for c in batch.itertuples():
+                    own = np.asarray(c.own, int)[np.frombuffer(c.codes, "<i4")]
+                    v, w = _training_pairs(c.held_out, c.lengths, own, end)
+                    yield pd.DataFrame({"pair": np.arange(k * k), "n": np.bincount(v * k + w, minlength=k * k)})
+
+        between = _class_pairs(coded.mapInPandas(count_classes, "pair int, n long"), k)
+        if (now := _likelihood(between)) <= likelihood:
+            coded.unpersist()
+            return before
+
+        def neighbours(batches):
+            for batch in batches:
+                for c in batch.itertuples():
+                    codes, classes = np.frombuffer(c.codes, "<i4").astype(np.int64), np.asarray(c.own, int)
+                    training = np.repeat(~np.asarray(c.held_out, bool), c.lengths)
+                    before, _ = _training_pairs(c.held_out, c.lengths, classes[codes], end)
+                    after = np.append(classes[codes][1:], -1)
+                    after[np.cumsum(c.lengths) - 1] = -1  # nothing follows the end of a text
+                    after, codes = after[training], codes[training]
+                    repeated = np.asarray(c.n)[codes] > 1
+                    sides = [codes[m] * 2 * k + shift + x[m] for x, shift in ((before, 0), (after, k)) for m in [repeated & (x >= 0)]]
+                    beside, n = np.unique(np.concatenate(sides), return_counts=True)
+                    yield pd.DataFrame({"word": np.asarray(c.words)[beside // (2 * k)], "own": classes[beside // (2 * k)],
+                                        "beside": beside % (2 * k), "n": n})
+
+        def move(group: pd.DataFrame) -> pd.DataFrame:
+            return best_classes(group, between)
+
+        moves = (coded.mapInPandas(neighbours, "word long, own byte, beside short, n int").groupBy(F.pmod("word", buckets).alias("bucket"))
+                 .applyInPandas(move, "word long, to int"))
+        after = stored(words.join(moves, "word", "left").select("word", "n", F.coalesce("to", "class").alias("class"),
+                                                                (F.col("to") != F.col("class")).alias("moved")), "word-classes")
+        coded.unpersist()
+        n_moved = after.where("moved").count()
+        before, words, likelihood = words, after.drop("moved"), now
+        if n_moved <= FEW_MOVES * n_repeated:
+            return words
+
+
+def _class_pairs(counted: DataFrame, k: int) -> np.ndarray:
+    """The ``k`` by ``k`` matrix of (``pair``, ``n``) rows."""
+    follows = np.zeros(k * k)
+    for row in counted.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        follows[row["pair"]] = row["n"]
+    return follows.reshape(k, k)
 
 
 def score_texts(docs: DataFrame, held_out: Column, classes: int = CLASSES, frequent: int = FREQUENT_WORDS) -> DataFrame:
@@ -179,19 +250,15 @@ def score_texts(docs: DataFrame, held_out: Column, classes: int = CLASSES, frequ
 
     once = classes  # the class of words seen once and of unseen words
     if n_tokens:
-        words = words.join(_word_classes(chunks, words, classes, frequent), "word", "left")
+        words = words.join(_frequent_classes(chunks, words, classes, frequent), "word", "left")
         words = stored(words.select("word", "n", F.when((F.col("n") == 1) | F.col("class").isNull(), once)
-                                    .otherwise(F.col("class")).alias("class")), "word-classes")
+                                    .otherwise(F.col("class")).alias("class")), "frequent-classes")
+        words = _exchange_all(chunks, words, once)
         sizes = {r["class"]: r["n"] for r in words.groupBy("class").agg(F.sum("n").alias("n")).collect()}
     else:
         words, sizes = words.withColumn("class", F.lit(once)), {}
     size = np.array([sizes.get(c, 0) for c in range(classes + 1)], float)
 
-    asked = chunks.select("chunk", F.posexplode("words").alias("place", "word")).join(words, "word", "left")
-    answers = asked.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct(
-        "place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("class", F.lit(once)).cast("byte").alias("class")))).alias("found"))
-    answers = answers.select("chunk", F.col("found.n").alias("n"), F.col("found.class").alias("class"))
-
     def per_text(batches):
         for batch in batches:
             for c in batch.itertuples():
@@ -205,13 +272,12 @@ def score_texts(docs: DataFrame, held_out: Column, classes: int = CLASSES, frequ
                 yield pd.DataFrame({"doc_ids": [c.doc_ids], "held_out": [c.held_out], "lengths": [c.lengths], "known": [sums[0]],
                                     "base": [sums[1]], "share": [sums[2]], "classes": [own[codes].astype(np.uint8).tobytes()]})
 
-    texts = stored(chunks.drop("words", "counts").join(answers, "chunk").select(
+    texts = stored(chunks.drop("words", "counts").join(_answers(chunks, words, once), "chunk").select(
         "doc_ids", "held_out", "lengths", "codes", "n", "class").mapInPandas(
         per_text, "doc_ids array<string>, held_out array<boolean>, lengths array<int>, known array<long>, "
                   "base array<double>, share array<double>, classes binary"), "class-codes")
 
-    end_row = words.where(F.col("word") == END).first()
-    end, k = (end_row["class"] if end_row else once), classes + 1
+    end, k = _end_class(words, once), classes + 1
 
     def count_classes(batches):
         for batch in batches:
@@ -219,11 +285,7 @@ def score_texts(docs: DataFrame, held_out: Column, classes: int = CLASSES, frequ
                 v, w = _training_pairs(t.held_out, t.lengths, np.frombuffer(t.classes, np.uint8).astype(int), end)
                 yield pd.DataFrame({"pair": np.arange(k * k), "n": np.bincount(v * k + w, minlength=k * k)})
 
-    counted = texts.mapInPandas(count_classes, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    follows = np.zeros(k * k)
-    for row in counted:
-        follows[row["pair"]] = row["n"]
-    follows = follows.reshape(k, k)
+    follows = _class_pairs(texts.mapInPandas(count_classes, "pair int, n long"), k)
     usual = (follows.sum(0) + 1) / (follows.sum() + k)
     follows = np.log10((follows + 5 * usual) / (follows.sum(1, keepdims=True) + 5))
 

@@ -166,6 +166,16 @@ def test_class_model_counts_and_beats_the_base(spark, odd):
     assert class_model.score_texts(odd.limit(0), F.lit(False)).count() == 0
 
 
+def test_infrequent_words_are_exchanged_too(spark):
+    rng = np.random.default_rng(12)
+    kinds = [[f"{t}{i}" for i in range(100)] for t in ("a", "b")]
+    texts = [" ".join(rng.choice(kinds[j % 2]) for j in range(i % 2, 40 + i % 2)) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = [r for r in class_model.score_texts(docs, F.col("doc_id") % 5 == 0, classes=2, frequent=5).collect() if r["held_out"]]
+    gain = sum(r["score"] - r["base_score"] for r in held) / sum(r["n_tokens"] for r in held)
+    assert gain > 0.25  # log10(2) = 0.3 if the kinds are told apart
+
+
 def test_exchange_finds_alternating_classes():
     pairs = np.random.default_rng(8).integers(5, 50, (9, 9)).astype(float)  # uneven: even counts leave no first move
     pairs[:3, :3] = pairs[3:, 3:] = 0
