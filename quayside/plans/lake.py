@@ -8,6 +8,7 @@
 <root>/current_compacted/through=<n>/                 snapshot as of commit n, the base for later reads
 <root>/reports/submissions_all                        lineage-free snapshot
 <root>/reports/submissions_by_state_city_zip          location report
+<root>/reports/claim_calls                            calls per claim beside its submission
 <root>/quarantine/<feed>/                             inputs set aside
 <root>/calls/...                                      channels and text-analysis results
 ```
@@ -57,6 +58,10 @@ class Lake:
     def by_location(self) -> str:
         return f"{self.root}/reports/submissions_by_state_city_zip"
 
+    @property
+    def claim_calls(self) -> str:
+        return f"{self.root}/reports/claim_calls"
+
     def quarantine(self, feed: str) -> str:
         return f"{self.root}/quarantine/{feed}"
 

@@ -84,11 +84,14 @@ PATCH_COLUMNS = [c for c in RAW_INTRADAY_NAMES if c != "submission_id"]
 
 SUBMISSION_XML_STRUCT = T.StructType([T.StructField(f, T.StringType()) for f in XML_FIELDS])
 
-# A message body is either one <Submission> or a <Submissions> root holding several.
-MESSAGE_XML_SCHEMA = T.StructType(
-    SUBMISSION_XML_STRUCT.fields
-    + [T.StructField("Submission", T.ArrayType(SUBMISSION_XML_STRUCT)),
-       T.StructField("_corrupt_record", T.StringType())])
+# A message body is either one <Submission> or a <Submissions> root holding several; the reader puts an
+# outer element around it, ended by <Closed/>.
+MESSAGE_XML_SCHEMA = T.StructType([
+    T.StructField("Submission", T.ArrayType(SUBMISSION_XML_STRUCT)),
+    T.StructField("Submissions", T.ArrayType(T.StructType([T.StructField("Submission", T.ArrayType(SUBMISSION_XML_STRUCT))]))),
+    T.StructField("Closed", T.ArrayType(T.StringType())),
+    T.StructField("_VALUE", T.StringType()),
+    T.StructField("_corrupt_record", T.StringType())])
 
 # Speech-to-text result of one call.
 TRANSCRIPT_RESULTS = T.StructType([

@@ -2,8 +2,8 @@
 
 A message body holds one ``<Submission>`` or a ``<Submissions>`` root with several. Bodies
 are parsed in place with ``from_xml`` against a declared all-string schema, so ZIP codes
-keep their text, an empty element reads as ``""`` and a missing one as null. A body that
-is not well-formed lands in the corrupt-record column and is quarantined.
+keep their text, an empty element reads as ``""`` and a missing one as null. Comments may stand anywhere. A body that
+is not well-formed, or has other root elements or several, is quarantined.
 """
 
 from __future__ import annotations
@@ -17,11 +17,23 @@ XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_reco
                "ignoreSurroundingSpaces": "true"}
 
 
+# What may stand around the root element besides white space. A CDATA section is matched first, so that text in it stays.
+NO_ELEMENT = r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->|<\?.*?\?>|<!DOCTYPE[^>]*>"
+ONE_ROOT = r"(?s)^\s*(?:<(Submissions?)(?:\s[^>]*)?>.*</\1\s*>|<Submissions?(?:\s[^>]*)?/>)\s*$"
+
+
 def _parsed(messages: DataFrame) -> DataFrame:
-    """The parsed body, null where anything but white space follows the root element's end."""
-    root = F.regexp_extract("body", r"<([\p{L}_][^\s/>]*)", 1)
-    ended = F.rtrim(F.regexp_replace("body", r"\s+$", "")).endswith(F.concat(F.lit("</"), root, F.lit(">")))
-    return messages.withColumn("_xml", F.when(ended, F.from_xml(F.col("body"), MESSAGE_XML_SCHEMA, XML_OPTIONS)))
+    """The Submission elements of each body, null where it isn't one well-formed document.
+
+    The parser stops where the first root element ends. So the body is parsed inside an outer element, between
+    whose ends everything counts, and has to leave exactly one root, no text beside it and the closing mark."""
+    body = F.regexp_replace("body", NO_ELEMENT, "$1")
+    read = messages.withColumn("_xml", F.from_xml(F.concat(F.lit("<File>"), body, F.lit("<Closed/></File>")), MESSAGE_XML_SCHEMA, XML_OPTIONS))
+    roots = F.coalesce(F.size("_xml.Submission"), F.lit(0)) + F.coalesce(F.size("_xml.Submissions"), F.lit(0))
+    whole = (F.col("_xml._corrupt_record").isNull() & F.col("_xml._VALUE").isNull() & F.col("_xml.Closed").isNotNull()
+             & (F.size("_xml.Closed") == 1) & (roots == 1) & body.rlike(ONE_ROOT))
+    inside = F.coalesce("_xml.Submission", F.col("_xml.Submissions")[0]["Submission"], F.array().cast(MESSAGE_XML_SCHEMA["Submission"].dataType))
+    return read.withColumn("_elements", F.when(whole, inside)).drop("_xml")
 
 
 def read_submission_elements(messages: DataFrame, keep=("message_id", "source_file", "arrived_at")) -> DataFrame:
@@ -30,19 +42,14 @@ def read_submission_elements(messages: DataFrame, keep=("message_id", "source_fi
     Returns the ``keep`` columns, ``element_index`` (0-based position in the body) and one
     string column per child element, named as the element.
     """
-    parsed = _parsed(messages)
-    good = parsed.filter(F.col("_xml").isNotNull() & F.col("_xml._corrupt_record").isNull())
-    single = F.array(F.struct(*[F.col(f"_xml.{f}").alias(f) for f in XML_FIELDS]))
-    elements = F.when(F.col("_xml.Submission").isNotNull(), F.col("_xml.Submission")).otherwise(single)
-    exploded = good.select(*keep, F.posexplode(elements).alias("element_index", "_e"))
+    exploded = _parsed(messages).select(*keep, F.posexplode("_elements").alias("element_index", "_e"))
     return exploded.select(*keep, F.col("element_index").cast("int").alias("element_index"),
                            *[F.col(f"_e.{f}").alias(f) for f in XML_FIELDS])
 
 
 def quarantined_messages(messages: DataFrame, keep=("message_id", "source_file")) -> DataFrame:
     """Messages whose body is not well-formed XML, with the reason."""
-    parsed = _parsed(messages)
-    bad = parsed.filter(F.col("_xml").isNull() | F.col("_xml._corrupt_record").isNotNull())
+    bad = _parsed(messages).where(F.col("_elements").isNull())
     return bad.select(*keep, F.lit("malformed_xml").alias("reason"))
 
 

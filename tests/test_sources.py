@@ -9,7 +9,7 @@ from quayside.functions.dates import stamp_ingest
 from quayside.schemas import OVERNIGHT_FEED_SCHEMA
 from quayside.sources.call_documents import read_call_metadata, read_call_metadata_files, read_transcript_files
 from quayside.sources.csv_files import load_schema
-from quayside.sources.xml_messages import ensure_columns, read_submission_elements, read_xml_files
+from quayside.sources.xml_messages import ensure_columns, quarantined_messages, read_submission_elements, read_xml_files
 
 
 def _write(path, text):
@@ -39,6 +39,19 @@ def test_message_bodies_with_two_submissions(spark):
     assert [(r.element_index, r.SubmissionID, r.YearBuilt) for r in rows] == [(0, "1", None), (1, "2", "1990")]
 
 
+def test_one_root_element_with_comments_anywhere(spark):
+    one = "<Submission><SubmissionID>1</SubmissionID></Submission>"  # made-up bodies
+    good = [one, f"<?xml version='1.0'?>\n<!-- <a> -->{one}<!-- b -->\n", one.replace("1<", "1<!-- </Submission> --><"), f"<Submissions>{one}</Submissions >",
+            "<Submission><SubmissionID><![CDATA[1]]></SubmissionID></Submission>"]
+    empty = ["<Submissions/>", "<Submissions></Submissions>"]
+    bad = [one + one, one + "x", "x" + one, one + "</File>", one + "</File><File>", one + "<Note/>", "<Note/>", "", None, one[:-3], f"{one}<Submissions>{one}</Submissions>"]
+    messages = spark.createDataFrame(list(enumerate(good + empty + bad)), "message_id int, body string")
+    rows = read_submission_elements(messages, keep=("message_id",)).collect()
+    assert [(r.message_id, r.SubmissionID) for r in sorted(rows)] == [(i, "1") for i in range(len(good))]
+    aside = {r.message_id for r in quarantined_messages(messages, keep=("message_id",)).collect()}
+    assert aside == {*range(len(good) + len(empty), len(good + empty + bad))}
+
+
 def test_call_metadata_files(spark, tmp_path):
     # made-up metadata documents: pretty-printed, quoted id, cut off
     _write(str(tmp_path / "m" / "s1.json"), '{\n  "CustomerId": 10,\n  "ClaimId": "20",\n  "RecordPath": "r/s1.wav"\n}\n')
