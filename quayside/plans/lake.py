@@ -3,6 +3,7 @@
 ```
 <root>/restricted/token_map/feed=<f>/batch_id=<n>/   (zip_token, zip) pairs keyed by file and row
 <root>/batches/                                       files ingested, with the commit of each
+<root>/seen_files/                                    files of landing folders, with a fingerprint
 <root>/raw/<feed>/<folder>=<value>/                   raw batches as headed CSV, no ZIP
 <root>/current_submissions/commit_number=<n>/         history of the keyed table
 <root>/current_compacted/through=<n>/                 snapshot as of commit n, the base for later reads
@@ -39,6 +40,10 @@ class Lake:
     def batches(self) -> str:
         return f"{self.root}/batches"
 
+    @property
+    def seen_files(self) -> str:
+        return f"{self.root}/seen_files"
+
     def raw(self, feed: str) -> str:
         return f"{self.root}/raw/{feed}"
 

@@ -318,7 +318,7 @@ def patch_current(current: DataFrame, updates: DataFrame, commit_number: int, co
     data = current.select(*CURRENT_NAMES)
     patched = changes.patch(data, latest, PATCH_COLUMNS, ignore_nulls=ignore_nulls,
                             keep_together=[["masked_zip_4_chars", "masked_zip_2_chars", "zip_token"]],
-                            present_flag={"masked_zip_4_chars": "zip"})
+                            present_flag={"masked_zip_4_chars": "zip"} if ignore_nulls else None)
     rows = (patched.withColumn("commit_number", F.lit(commit_number))
                    .withColumn("_commit_time", F.lit(commit_time)))
     return changes.with_lineage(rows)
