@@ -1,7 +1,8 @@
 """Folder layout of a lake and the tables it keeps.
 
 ```
-<root>/restricted/token_map/feed=<f>/batch_id=<n>/   (zip_token, zip) pairs keyed by file and row
+<root>/restricted/token_map/feed=<f>/batch_id=<n>/   (zip_token, zip) pairs
+<root>/restricted/staged/feed=<f>/staging=<n>/        rows as tokenized, from which all else is written
 <root>/batches/                                       files ingested, with the commit of each
 <root>/seen_files/                                    files of landing folders, with a fingerprint
 <root>/raw/<feed>/<folder>=<value>/                   raw batches as headed CSV, no ZIP
@@ -36,6 +37,9 @@ class Lake:
     def token_map(self) -> str:
         return f"{self.restricted}/token_map"
 
+    def staged(self, feed: str) -> str:
+        return f"{self.restricted}/staged/feed={feed}"
+
     @property
     def batches(self) -> str:
         return f"{self.root}/batches"

@@ -4,8 +4,8 @@ The overnight job applies landed files as commits numbered by arrival. Because a
 replaces whole rows, the history can be built for any number of files in one pass: each
 commit stores its own rows, one per submission id, and every later read (snapshot, as-of,
 changes) ranks versions by commit. Re-running a batch rewrites the same partitions with
-the same rows, and batches already tokenized reuse their stored tokens. The token map is
-the only stored table that holds a clear ZIP.
+the same rows, and batches already tokenized reuse their stored tokens. A clear ZIP is
+stored below the restricted root only.
 """
 
 from __future__ import annotations
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from quayside.functions.dates import iso_day_path, us_day_path, utc_format
 from quayside.functions.zip_codes import default_empty
 from quayside.operators import changes
-from quayside.functions.tokens import random_token
-from quayside.functions.zip_codes import pad_zip
 from quayside.operators.privacy import add_zip_columns
 from quayside.operators.reports import sort_report, submissions_by_location
 from quayside.plans.lake import Lake, read_parquet_or_none
@@ -33,18 +31,17 @@ INTRADAY = "intraday"
 
 # ---------------------------------------------------------------- staging and tokens
 
-ROW_KEY = ["source_file", "_h1", "_h2", "_k"]
-DERIVED = ("batch_id", "timestamp", "_commit_time", "feed")
+ROW_KEY = ["batch_id", "source_file", "_h1", "_h2", "_k"]
+DERIVED = ("batch_id", "timestamp", "_commit_time", "feed", "masked_zip_4_chars", "masked_zip_2_chars", "zip_token")
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
-    """Identify each row within its landed file by two hashes of its content and its
-    occurrence number among identical rows. Identical rows are interchangeable, so the key
-    resolves to the same content on every recomputation, whatever the row order."""
-    content = [F.col(c) for c in rows.columns if c not in DERIVED]
+    """Identify each row within its batch and file by two hashes of its content and its
+    occurrence number among identical rows, which are interchangeable."""
+    content = [F.col(c) for c in sorted(rows.columns) if c not in DERIVED]
     nulls = [c.isNull() for c in content]
     keyed = rows.withColumn("_h1", F.xxhash64(*content, *nulls)).withColumn("_h2", F.hash(*content, *nulls))
-    copies = Window.partitionBy("source_file", "_h1", "_h2").orderBy("_h1")
+    copies = Window.partitionBy("batch_id", "source_file", "_h1", "_h2").orderBy("_h1")
     return keyed.withColumn("_k", F.row_number().over(copies))
 
 
@@ -52,37 +49,29 @@ def stage_batches(spark: SparkSession, rows: DataFrame, lake: Lake, feed: str,
                   token: Column | None = None, batches: DataFrame | None = None) -> DataFrame:
     """Tokenize the batches of ``rows`` (column ``batch_id``) and return them with tokens.
 
-    Each row's (token, clear ZIP) pair is written once to the token map, keyed by the
-    row's file and content key; only rows without a stored pair are tokenized, so a retry
-    reuses its tokens and rows that are new to a known batch get theirs. The returned rows (padded ``zip``, both masks and
-    ``zip_token``) take their tokens from the stored pairs, so every later write of them
-    carries tokens that resolve, and the token map stays the only stored copy of the clear
-    ZIP. ``batches`` (one row per ``batch_id``) saves a pass when the caller knows them.
-
-    The result is persisted because every output of the batch reads it; recomputing it
-    gives the same rows and tokens, so the cache only saves time. Callers unpersist it.
+    The rows are written once, as they come, with padded ``zip``, both masks and a fresh ``zip_token``, below the restricted
+    root. Everything else, the token map first, is read from there, so a token is drawn once however often tasks run again. A batch that
+    was staged before keeps the tokens of its rows: a retry finds them by the rows' content. ``batches`` (one row per
+    ``batch_id``) saves a pass when the caller knows them.
     """
-    keyed = with_row_key(rows).persist()
-    stored_all = read_parquet_or_none(spark, lake.token_map)
-    if batches is None:
-        batches = rows.select("batch_id").distinct()
-    fresh = keyed
-    if stored_all is not None:
-        known = join_small(stored_all.filter(F.col("feed") == feed), batches, "batch_id", "left_semi")
+    fresh = add_zip_columns(rows, token=token)
+    staged_before = read_parquet_or_none(spark, lake.staged(feed))
+    if staged_before is not None:
+        batches = batches if batches is not None else rows.select("batch_id").distinct()
+        known = staged_before.join(batches, "batch_id", "left_semi")
         if not known.isEmpty():
-            fresh = keyed.join(known.select("batch_id", *ROW_KEY), ["batch_id", *ROW_KEY], "left_anti")
-    pairs = fresh.select(F.lit(feed).alias("feed"), "batch_id", *ROW_KEY, pad_zip(F.col("zip")).alias("zip"),
-                         (token if token is not None else random_token()).alias("zip_token"))
-    pairs.hint("rebalance", "batch_id").write.mode("append").partitionBy("feed", "batch_id").parquet(lake.token_map)
-    stored = spark.read.option("basePath", lake.token_map).parquet(f"{lake.token_map}/feed={feed}")
-    stored = join_small(stored, batches, "batch_id", "left_semi").select("batch_id", *ROW_KEY, "zip_token")
-    tokenized = add_zip_columns(keyed, token=F.lit(None).cast("string")).drop("zip_token")
-    out = (tokenized.join(stored, ["batch_id", *ROW_KEY]).drop("_h1", "_h2", "_k").withColumn("feed", F.lit(feed))
-           .persist())
-    if (kept := out.count()) != (given := keyed.count()):
-        raise ValueError(f"{given} {feed} rows came in, but {kept} resolve to a token")
-    keyed.unpersist()
-    return out
+            newest = known.groupBy("batch_id").agg(F.max("staging").alias("staging"))
+            tokens = with_row_key(known.join(newest, ["batch_id", "staging"]).drop("staging").select(fresh.columns))
+            tokens = tokens.select(*ROW_KEY, F.col("zip_token").alias("_known"))
+            fresh = (with_row_key(fresh).join(tokens, ROW_KEY, "left").withColumn("zip_token", F.coalesce("_known", "zip_token"))
+                     .select(fresh.columns))
+    number = 1 if staged_before is None else (staged_before.agg(F.max("staging")).first()[0] or 0) + 1
+    folder = f"{lake.staged(feed)}/staging={number}"
+    fresh.write.mode("overwrite").parquet(folder)
+    staged = spark.read.schema(fresh.schema).parquet(folder).withColumn("feed", F.lit(feed))
+    (staged.select("zip_token", "zip", "feed", "batch_id").hint("rebalance", "batch_id").write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy("feed", "batch_id").parquet(lake.token_map))
+    return staged
 
 
 def read_token_map(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -197,7 +186,6 @@ def ingest_overnight(spark: SparkSession, feed: DataFrame, lake: Lake, keys=("su
         write_csv(raw, lake.raw(OVERNIGHT), folder_col="batch_id", mode="overwrite")
     history_path = lake.history if tuple(keys) == ("submission_id",) else lake.history + "_by_" + "_".join(keys)
     changes.write_commits(overnight_commits(staged, keys), history_path)
-    staged.unpersist()
     return lake
 
 
@@ -342,7 +330,6 @@ def ingest_intraday(spark: SparkSession, messages: DataFrame, lake: Lake, ignore
     current = current_snapshot(spark, lake)
     commit_time = next_commit_time(spark, lake, commit_number)
     changes.write_commits(patch_current(current, staged, commit_number, commit_time, ignore_nulls), lake.history)
-    staged.unpersist()
     return orphan_updates(current, staged)
 
 

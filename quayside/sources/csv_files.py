@@ -24,20 +24,14 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
-def write_csv(df: DataFrame, path: str, folder_col: str | None = None, mode: str = "append",
-              single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, folder_col: str | None = None, mode: str = "append") -> None:
     """Write headed CSV, optionally one folder per value of ``folder_col``.
 
     With ``folder_col`` and ``mode="overwrite"``, only the folders present in ``df`` are
-    replaced, so a retried batch replaces its own folder. ``single_file`` clusters each
-    folder's rows into as few files as adaptive execution allows (a very large folder is
-    still split across tasks); by default files are written in parallel.
+    replaced, so a retried batch replaces its own folder. Rows are clustered by folder, so that each has few files; a very
+    large folder is still split across tasks.
     """
-    out = df
-    if folder_col is not None:
-        out = out.hint("rebalance", folder_col) if single_file else out
-    elif single_file:
-        out = out.repartition(1)
+    out = df if folder_col is None else df.hint("rebalance", folder_col)
     w = out.write.mode(mode).options(**CSV_OPTIONS).option("partitionOverwriteMode", "dynamic")
     if folder_col is not None:
         w = w.partitionBy(folder_col)
