@@ -15,6 +15,7 @@ texts; extra columns are ignored; an empty table gives an empty result.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -42,7 +43,7 @@ SIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialo
 SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?<!\bwithout-)(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?|banner|nav|navbar|navigation|menu|breadcrumbs?|"
     r"sidebar|side-?bar|footer|masthead|site-?header|page-?header|comments?|comment-?list|replies|disqus|respond|cookies?|consent|"
-    r"gdpr|notice|notification|alert|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|popup|modal|"
+    r"gdpr|notice|notification|alert|newsletter|subscribe|signup|login|share|sharing|social(?=$|\s|[_-](?:media|links?|shar|icons?|buttons?|bar|nav))|related|recommended|popup|modal|"
     r"overlay|widget|pagination|pager|toolbar|skip-?link)(?:$|[\s_-])", re.I)
 # Which open elements a start tag ends, and at which it stops looking for them.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -68,15 +69,21 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html", None)
         self.nodes = [self.root]
+        self.open = Counter()  # elements started and not ended, by tag: end tags without a start aren't looked for
 
     def _end(self, tags: set[str], stop: frozenset[str] | set[str]) -> None:
         node = self.at
         while node.parent is not None and node.tag not in stop:
             if node.tag in tags:
-                self.at = node.parent
+                self._close(node)
                 return self._end(tags, stop)
             node = node.parent
 
+    def _close(self, node: Node) -> None:
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
+
     def handle_starttag(self, tag, attrs):
         if tag == "html" or tag == "body" and any(n.tag == "body" for n in self.nodes[1:9]):
             return
@@ -88,7 +95,7 @@ class TreeBuilder(HTMLParser):
             self._end({"head"}, set())
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}"
-        named = bool(SIDE_NAMES.search(names))
+        named = bool(SIDE_NAMES.search(names)) and not (tag in PROSE and self._inside({"article"}))
         never = (tag in SIDE_TAGS and tag not in WRAPPERS or "hidden" in given
                  or "display:none" in (given.get("style") or "").replace(" ", "").lower())
         side = (never or tag in SIDE_TAGS or tag == "header" and not self._inside({"article", "main"})
@@ -97,22 +104,20 @@ class TreeBuilder(HTMLParser):
         self.nodes.append(node)
         self.at.items.append(node)
         if tag not in VOID:
+            self.open[tag] += 1
             self.at = node
 
     def _inside(self, tags: set[str]) -> bool:
-        node = self.at
-        while node is not None and node.tag not in tags:
-            node = node.parent
-        return node is not None
+        return any(self.open[tag] for tag in tags)
 
     def handle_endtag(self, tag):
-        node = self.at
+        node = self.at if self.open[tag] else self.root
         while node.parent is not None and node.tag != tag:
             if node.tag in P_SCOPE and tag not in BLOCKS:
                 return
             node = node.parent
         if node.parent is not None:
-            self.at = node.parent
+            self._close(node)
 
     def handle_data(self, data):
         self.at.items.append(data)
@@ -228,7 +233,7 @@ def main_text(html: str) -> str:
         if dense or any(n.tag in PROSE and not _mostly_links(n) for n in beside) or any(isinstance(n, str) and n.strip() for n in up.items):
             top = up
             for n in beside:
-                n.side = not dense and _mostly_links(n)
+                n.side = _mostly_links(n)
     return "\n\n".join(_blocks(top))
 
 

@@ -1,6 +1,7 @@
 """Operators on documents: against brute force, exact round trips and held-out accuracy, on small made-up rows."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -256,3 +257,17 @@ LONG = "<p>" + "</p><p>".join(f"Paragraph {i} of the story has a good many words
 def test_text_beside_the_core(page, first, last):
     story = html_text.main_text(f"<article>{LONG}</article>")
     assert html_text.main_text(f"<body>{page.format(LONG)}</body>") == "\n\n".join(filter(None, [first, story, last]))
+
+
+def test_lists_of_links_go_and_article_parts_stay():
+    story = "Real text here, with words in it. " * 30
+    part = "<div class='social-impact'><p>Floods changed the town. It took years.</p></div><p class='share'>We tell readers what we know.</p>"
+    links = "<ul>" + "<li><a href=x>Some link title</a></li>" * 12 + "</ul>"
+    page = f"<body><main><article><p>{story}</p>{part}</article>{links}</main></body>"
+    assert html_text.main_text(page).split("\n\n") == [story.strip(), "Floods changed the town. It took years.", "We tell readers what we know."]
+
+
+def test_stray_end_tags_take_time_in_proportion():
+    started = time.process_time()
+    html_text.main_text("<span>" * 40_000 + "</b>" * 40_000)
+    assert time.process_time() - started < 10
