@@ -1,8 +1,8 @@
 """Dense 0-based indexes over a unique, orderable key, computed without a global sort.
 
-Keys are cut into equal-width ranges; each range counts its rows (map-side partial
-counts), a running sum over the few range counts gives each range's offset, and a
-window inside each range numbers its rows. Every step is deterministic, so the index is
+Keys are cut into ranges at approximate quantiles, so a gap or an outlying key doesn't make one range large; each range
+counts its rows (map-side partial counts), a running sum over the few range counts gives each range's offset, and a
+window inside each range numbers its rows. The index is the key's exact rank wherever the cuts lie, so it is
 the same for any partitioning and on recomputation after a lost executor.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,19 +19,18 @@ ROWS_PER_RANGE = 1_000_000
 
 def dense_index(df: DataFrame, key: str, name: str = "idx", rows_per_range: int = ROWS_PER_RANGE) -> tuple[DataFrame, int]:
     """Add ``name``, the 0-based rank of the unique integer ``key``; also return the row count."""
-    lo, hi, n = df.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
-    if not n:
-        return df.withColumn(name, F.lit(None).cast("bigint")), 0
+    n = df.count()
     ranges = max(1, math.ceil(n / rows_per_range))
-    width = (hi - lo) // ranges + 1
-    bucketed = df.withColumn("_range", F.floor((F.col(key) - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    ranged = df.withColumn("_key", F.col(key).cast("double"))
+    cuts = ranged.approxQuantile("_key", [i / ranges for i in range(1, ranges)], 0.2 / ranges) if ranges > 1 else [0.0]
+    bucketed = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol="_key", outputCol="_range").transform(ranged)
     sizes = bucketed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy("_range").orderBy(key)
-    indexed = (bucketed.join(F.broadcast(offsets), "_range")
+    indexed = (bucketed.join(F.broadcast(offsets), "_range")  # one row for each range
                .withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint")))
-    return indexed.drop("_range", "_offset"), n
+    return indexed.drop("_key", "_range", "_offset"), n
 
 
 def positions_within(df: DataFrame, group_cols: list[str], order_cols: list[str], index_col: str,

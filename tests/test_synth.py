@@ -16,6 +16,14 @@ def test_dense_index_is_a_permutation(spark):
     assert n == df.count() and [r.idx for r in got] == list(range(n))
 
 
+def test_an_outlying_key_leaves_ranges_even(spark):
+    df = spark.range(1000).select(F.when(F.col("id") == 999, 2**62).otherwise(F.col("id")).alias("k"))
+    indexed, n = dense_index(df, "k", rows_per_range=100)
+    assert [r.idx for r in indexed.orderBy("k").select("idx").collect()] == list(range(n))
+    sizes = indexed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert sizes < 500
+
+
 def test_sampling_is_uniform_and_partition_independent(spark, small_dir):
     addresses = prepare_addresses(read_table(spark, small_dir, "address_points"))
     rows = spark.range(0, 20000).withColumnRenamed("id", "submission_id")
