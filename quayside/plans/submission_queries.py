@@ -24,7 +24,7 @@ from quayside.schemas import (OVERNIGHT_FEED_NAMES, RAW_INTRADAY_NAMES, RAW_OVER
 from quayside.sources.csv_files import read_csv, write_csv
 from quayside.sources.landing import read_table, with_file_position
 from quayside.sources.xml_messages import read_submission_elements
-from quayside.workspace import join_small, new_lake
+from quayside.workspace import new_lake
 
 FEED_RETURNED = ["submission_id", "source_file", "submission_status", "submitted_on", "underwriter",
                  "organization", "zip", "year_built", "building_value", "claim_description"]
@@ -99,22 +99,14 @@ def latest_row_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one.select(*FEED_RETURNED)
 
 
-def distinct_submissions_by_state(spark: SparkSession, tables_dir: str, rsd: float = 0.01,
-                                  exact_below: int = 2000) -> DataFrame:
+def distinct_submissions_by_state(spark: SparkSession, tables_dir: str, log_entries: int = 14) -> DataFrame:
     """Approximate distinct submission ids per exact state value (null is one group).
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) is merged map-side per
-    state. Groups the sketch puts at or below ``exact_below`` ids are then counted exactly
-    from their distinct (state, id) pairs, which are bounded by that threshold per group.
+    One theta sketch per state, merged map-side. It keeps up to 2 to the ``log_entries`` hashes, so smaller groups are
+    counted exactly and larger ones with a relative standard error of under 1%.
     """
-    feed = overnight_feed(spark, tables_dir).select("state", "submission_id")
-    approx = feed.groupBy("state").agg(F.approx_count_distinct("submission_id", rsd).alias("approx"))
-    small = approx.filter(F.col("approx") <= exact_below).select(F.col("state").alias("_s"))
-    pairs = join_small(feed, small, F.col("state").eqNullSafe(F.col("_s")), "left_semi")
-    exact = pairs.distinct().groupBy("state").agg(F.count("submission_id").alias("exact"))
-    joined = approx.join(exact, approx["state"].eqNullSafe(exact["state"]), "left")
-    return joined.select(approx["state"], F.coalesce(F.col("exact"), F.col("approx")).cast("bigint")
-                         .alias("approx_distinct_submissions"))
+    return (overnight_feed(spark, tables_dir).groupBy("state")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("submission_id", log_entries)).alias("approx_distinct_submissions")))
 
 
 def submission_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,3 +115,12 @@ def test_quarantine_summary_counts_every_reason(spark, small_dir):
            for i in re.findall("<SubmissionID>([^<]*)</SubmissionID>", b)]
     assert got["intraday", "unknown_submission"] >= sum(i.strip().isdigit() and int(i) not in known for i in ids)
     assert len(got) == 7
+
+
+def test_distinct_submissions_are_exact_in_small_groups_and_near_in_large_ones(spark, tmp_path):
+    ids = spark.range(60_000).select(F.col("id").alias("submission_id"), F.lit("NJ").alias("state"))
+    few = spark.createDataFrame([(i, None) for i in range(100)] + [(None, "ny"), (7, ""), (7, "")], "submission_id long, state string")
+    ids.union(ids).union(few).write.parquet(str(tmp_path / "overnight_submissions.parquet"))
+    got = {r[0]: r[1] for r in Q.distinct_submissions_by_state(spark, str(tmp_path)).collect()}
+    assert got.pop("NJ") == pytest.approx(60_000, rel=0.05)
+    assert got == {None: 100, "ny": 0, "": 1}
