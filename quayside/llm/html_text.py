@@ -8,7 +8,7 @@ So do headings, paragraphs and articles beside it, however short, and an article
 Elements that say themselves what they are (navigation, footers, adverts, comments, forms, scripts) go first, unless
 they wrap the page's article or nearly all of its text: then only the side parts within them go.
 
-Defined results: null, empty or tagless html gives what text there is, possibly none; repeated rows give equal
+Defined results: pages are read whole, however long; null, empty or tagless html gives what text there is, possibly none; repeated rows give equal
 texts; extra columns are ignored; an empty table gives an empty result.
 """
 

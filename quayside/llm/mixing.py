@@ -9,7 +9,7 @@ down to one hash bound per source and pass, and applying it moves no text.
 Running totals are taken in two steps, over slots of the hash or time range and then inside a slot, so
 that neither a source with most of the rows nor the global order lands in one task.
 
-Defined results: a null text has size 0; a null source is a source of its own, last in order; repeated
+Defined results: texts are read whole, however long; a null text has size 0; a null source is a source of its own, last in order; repeated
 rows are equally served; extra columns pass through; an empty table gives an empty mix.
 """
 

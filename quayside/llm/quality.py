@@ -6,7 +6,7 @@ towards the pooled one and towards its own diagonal; the score is the posterior
 the good class from the difference of the two log densities, each a Mahalanobis distance through a
 Cholesky factor that is computed once.
 
-Defined results: a null or empty text gets the statistics of an empty document; repeated rows get
+Defined results: texts are read whole, however long; a null or empty text gets the statistics of an empty document; repeated rows get
 equal scores; extra columns are kept or ignored; without labelled rows of both classes every score is 1
 (nothing is rejected); an empty table gives an empty result.
 """

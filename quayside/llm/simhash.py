@@ -9,7 +9,7 @@ To spread the search, the 64 bits are cut into more blocks than bits may differ:
 fingerprints agree in some choice of blocks, and each choice with its bits is one index. More blocks
 give more, smaller indexes, so their number follows the number of fingerprints; the links found don't.
 
-Defined results: a null or empty text has fingerprint zero, linked like any other; repeated rows
+Defined results: texts are read whole, however long; a null or empty text has fingerprint zero, linked like any other; repeated rows
 fall into one group; a row without an id links nothing and takes the group of its fingerprint, if there is one;
 extra columns are ignored; an empty table gives an empty result.
 """
@@ -155,8 +155,8 @@ def near_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
 
 
 def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without the documents whose group has one with a smaller id. Rows that repeat an id are
-    reduced to one as well; rows without an id are kept."""
+    """``docs`` without the documents whose group has one with a smaller id. Ids must be unique:
+    rows that repeat one stay or go together. Rows without an id are kept."""
     prints = stored(docs.where("doc_id is not null").select("doc_id", fingerprints(shingle_words)("text").alias("fingerprint")), "prints")
     groups = near_groups(prints, max_distance)
     dropped = (prints.join(groups, "fingerprint").where("doc_id <> component_id")

@@ -6,7 +6,7 @@ block with their places. A segment holds the blocks of some whole documents with
 starts, so that a reader can go straight to one. Segments are the rows of a Parquet table, which gives
 every file system, partial reads and retried tasks for free.
 
-Defined results: a null or empty text has only its end id; a null doc_id comes first; repeated rows are written
+Defined results: texts are read whole, however long; a null or empty text has only its end id; a null doc_id comes first; repeated rows are written
 each; extra columns are ignored; an empty table gives an empty file.
 """
 

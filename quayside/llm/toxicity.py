@@ -6,7 +6,7 @@ training documents become features. The machine adds to each feature's weight an
 for every pair of features, a product of short vectors, so that a pair such as an insult and a
 group can weigh more than its parts.
 
-Defined results: a null or empty text has no terms and gets the model's base score; repeated rows get
+Defined results: texts are read whole, however long; a null or empty text has no terms and gets the model's base score; repeated rows get
 equal scores; extra columns are kept or ignored; without labelled rows of both classes every score is 0
 (nothing is rejected); an empty table gives an empty result.
 """
