@@ -75,3 +75,16 @@ def test_utc_text_around_a_clock_change(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert at == "03_08_2020__02_30_00"
+
+
+def test_staged_rows_become_commits_without_another_shuffle(spark, small_dir, tmp_path):
+    lake = Lake(str(tmp_path))
+    feed = _feed(spark, small_dir, [1, 2, 3], "open", "a.csv", 1).unionByName(_feed(spark, small_dir, [2, 3], "wip", "a.csv", 1))
+    S.ingest_overnight(spark, feed.unionByName(_feed(spark, small_dir, [1], "wip", "b.csv", 2)), lake)
+    staged = spark.read.parquet(lake.staged(S.OVERNIGHT)).drop("staging")
+    assert (staged.count(), S.history(spark, lake).count()) == (6, 4)
+    commits = S.overnight_commits(staged)
+    assert commits.count() == 4
+    assert "Exchange" not in commits._jdf.queryExecution().executedPlan().toString()
+    again = S.overnight_commits(staged.drop(S.KEPT)).select("submission_id", "commit_number", "submission_status")
+    assert again.exceptAll(S.history(spark, lake).select(again.columns)).isEmpty()
