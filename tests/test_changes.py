@@ -3,6 +3,8 @@
 from pyspark.sql import functions as F
 
 from quayside.operators import changes
+from quayside.sources.landing import with_file_position
+from quayside.workspace import small_reads
 
 
 def _history(spark):
@@ -67,3 +69,38 @@ def test_latest_per_key_plan_limits_before_the_shuffle(spark):
     df = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
     plan = changes.latest_per_key(df, ["k"], [F.col("v").desc()])._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def _stored_history(spark, folder):
+    # made up for the test: three commits over 50,000 ids in few files, so that a file fills more than one bitmap
+    for commit, step in ((1, 1), (2, 3), (3, 7)):
+        ids = spark.range(0, 50_000, step, 1).select(F.col("id").alias("submission_id"), F.lit(commit).alias("commit_number"),
+                                                     F.concat(F.lit(f"text {commit} of "), "id").alias("remark"))
+        ids.write.mode("append").parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
+def test_snapshot_of_stored_rows_equals_the_plain_one(spark, tmp_path):
+    h = _stored_history(spark, tmp_path / "h")
+    placed = with_file_position(h)
+    for as_of in (None, 2):
+        mine, plain = changes.snapshot(placed, as_of=as_of), changes.snapshot(h, as_of=as_of)
+        assert mine.columns == h.columns and sorted(mine.collect()) == sorted(plain.collect())
+    some = spark.createDataFrame([(0,), (3,), (4,), (4,), (49_999,), (70_000,)], "submission_id long")
+    only = {r.submission_id: r.commit_number for r in changes.snapshot(placed, only=some).collect()}
+    assert only == {0: 3, 3: 2, 4: 1, 49_999: 1}
+
+
+def test_snapshot_of_stored_rows_exchanges_no_other_columns(spark, tmp_path, capsys):
+    changes.snapshot(with_file_position(_stored_history(spark, tmp_path / "h"))).explain("formatted")
+    plan = capsys.readouterr().out
+    exchanges = [part for part in plan.split("\n\n") if ") Exchange\n" in part]
+    assert exchanges and not any("remark" in part for part in exchanges)
+
+
+def test_small_reads_cut_stored_files_and_restore_the_setting(spark, tmp_path):
+    h, setting = _stored_history(spark, tmp_path / "h"), "spark.sql.files.maxPartitionBytes"
+    before, parts = spark.conf.get(setting), h.rdd.getNumPartitions()
+    with small_reads(spark, "20k"):
+        assert spark.read.parquet(str(tmp_path / "h")).rdd.getNumPartitions() > parts
+    assert spark.conf.get(setting) == before
