@@ -78,8 +78,9 @@ def apply_arrivals(spark: SparkSession, feed: DataFrame, messages: DataFrame, la
     place = _place("arrived_at", 1)
     judged = updates.join(landings(spark, lake), "submission_id", "left").withColumn("early", place < F.col("first")).persist()
     counts = (place > F.col("last")) | (F.col("early") & (F.col("first") == F.col("last")))
-    patched = S.patch_current(S.current_snapshot(spark, lake), _latest(judged.where(counts)), run, S.next_commit_time(spark, lake, run))
-    changes.write_commits(patched, lake.history)
+    updates = _latest(judged.where(counts))
+    patched = S.patch_current(S.current_snapshot(spark, lake, only=updates), updates, run, S.next_commit_time(spark, lake, run))
+    changes.write_commits(patched, lake.history, clustered=True)
     _latest(judged.where("early")).select("submission_id", "message_id").write.mode("overwrite").parquet(f"{root}/replayed/run={run}")
     _latest(judged.where("first IS NULL")).select(*UPDATE).write.mode("overwrite").parquet(f"{root}/held/run={run}")
     messages.select("message_id").write.mode("overwrite").parquet(f"{root}/messages/run={run}")
