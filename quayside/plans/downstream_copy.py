@@ -21,15 +21,18 @@ from quayside.plans import submissions as S
 from quayside.plans.lake import Lake, read_parquet_or_none
 from quayside.schemas import CURRENT_NAMES, LINEAGE_NAMES
 from quayside.sources.csv_files import read_csv, write_csv
+from quayside.sources.landing import with_file_position
+from quayside.workspace import small_reads
 
 SYNC_SCHEMA = "synced_at timestamp, begin_commit int, end_commit int, exported long, inserted long, copy_rows long"
 
 
 def export_changes(spark: SparkSession, lake: Lake, begin: int, end: int, folder: str) -> DataFrame:
-    """Write the latest version of every submission that commits after ``begin`` and up to ``end`` wrote to ``folder`` as headed
-    CSV with lineage, replacing an earlier try, and read it back."""
-    changed = changes.changes_between(S.history(spark, lake), begin, end).select(*LINEAGE_NAMES, "commit_number", *CURRENT_NAMES)
-    write_csv(changed, folder, mode="overwrite")
+    """Write the latest version of every submission that commits after ``begin`` and up to ``end`` wrote to ``folder`` as headed,
+    compressed CSV with lineage, replacing an earlier try, and read it back."""
+    changed = changes.changes_between(with_file_position(S.history(spark, lake)), begin, end).select(*LINEAGE_NAMES, "commit_number", *CURRENT_NAMES)
+    with small_reads(spark):  # each piece becomes a file, which one task sorts when it is read back
+        write_csv(changed, folder, mode="overwrite", compressed=True)
     return read_csv(spark, folder, changed.schema)
 
 
@@ -51,7 +54,7 @@ def sync_copy(spark: SparkSession, lake: Lake, copy: str, synced_at: dt.datetime
         known = spark.read.parquet(f"{copy}/versions").where(F.col("commit_number") <= begin) if begin else None
         new = changed if known is None else changed.join(known.select("submission_id").distinct(), "submission_id", "left_anti")
         exported, inserted = changed.count(), new.count()
-        changes.write_commits(changed, f"{copy}/versions")
+        changes.write_commits(changed, f"{copy}/versions", clustered=True)
     row = (synced_at, begin, max(begin, end), exported, inserted, size + inserted)
     spark.createDataFrame([row], SYNC_SCHEMA).coalesce(1).write.mode("append").parquet(f"{copy}/syncs")
 
