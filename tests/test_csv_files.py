@@ -25,3 +25,10 @@ def test_folders_per_batch_are_replaced_on_retry(spark, tmp_path):
     write_csv(spark.createDataFrame([(3, "a")], schema), path, folder_col="batch", mode="overwrite")
     back = read_csv(spark, path, T.StructType([T.StructField("id", T.IntegerType())]), folder_col="batch")
     assert sorted((r.id, r.batch) for r in back.collect()) == [(2, "b"), (3, "a")]
+
+
+def test_small_folders_are_shared_by_all_tasks(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id", "cast(id as string) AS name")
+    write_csv(rows, str(tmp_path / "out"), folder_col="name", mode="overwrite", small_folders=True)
+    files = list((tmp_path / "out").glob("name=*/part-*"))
+    assert len(files) == 40 and len({f.name.split("-")[1] for f in files}) > 4
