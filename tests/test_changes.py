@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators import changes
 from quayside.sources.landing import with_file_position
-from quayside.workspace import small_reads
+from quayside.workspace import small_reads, wide_rows
 
 
 def _history(spark):
@@ -104,3 +104,13 @@ def test_small_reads_cut_stored_files_and_restore_the_setting(spark, tmp_path):
     with small_reads(spark, "20k"):
         assert spark.read.parquet(str(tmp_path / "h")).rdd.getNumPartitions() > parts
     assert spark.conf.get(setting) == before
+
+
+def test_wide_rows_are_dealt_to_many_tasks_and_the_settings_restored(spark):
+    def plan():
+        return spark.range(9).repartitionByRange("id")._jdf.queryExecution().executedPlan().toString()
+
+    before = plan()
+    with wide_rows(spark):
+        assert ", 1000)" in plan()
+    assert ", 1000)" not in before and ", 8)" in plan()
