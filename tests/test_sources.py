@@ -52,6 +52,23 @@ def test_one_root_element_with_comments_anywhere(spark):
     assert aside == {*range(len(good) + len(empty), len(good + empty + bad))}
 
 
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_each_body_is_parsed_once(spark):
+    messages = spark.range(1).select(F.col("id").alias("message_id"), F.concat(F.lit("<Submission/>"), F.col("id").cast("string")).alias("body"))
+    for read in (read_submission_elements, quarantined_messages):
+        assert _plan(read(messages, keep=("message_id",))).count("from_xml(") == 1
+
+
+def test_only_messages_that_a_join_keeps_are_parsed(spark):
+    messages = spark.range(9).select(F.col("id").alias("message_id"), F.col("id").cast("string").alias("body"))
+    some = messages.join(spark.range(2).select(F.col("id").alias("message_id")), "message_id")
+    plan = _plan(quarantined_messages(some, keep=("message_id",)))
+    assert "Join" in plan and plan.index("from_xml(") < plan.index("Join") and "from_xml(" not in plan[plan.index("Join"):]
+
+
 def test_call_metadata_files(spark, tmp_path):
     # made-up metadata documents: pretty-printed, quoted id, cut off
     _write(str(tmp_path / "m" / "s1.json"), '{\n  "CustomerId": 10,\n  "ClaimId": "20",\n  "RecordPath": "r/s1.wav"\n}\n')
